@@ -9,7 +9,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from estatelens.operators import market, portal, records
+from pyspark.sql import functions as F
+
+from estatelens.functions.prices import price_from_text
+from estatelens.operators import crawl, details, market, portal, records
 from estatelens.sources.tables import read_table
 
 
@@ -156,3 +159,124 @@ def merge_sources(spark: SparkSession, folder: str) -> DataFrame:
 def source_price_comparison(spark: SparkSession, folder: str) -> DataFrame:
     """Median price per square metre per city, type and source."""
     return portal.source_price_comparison(merge_sources(spark, folder))
+
+
+# ---------------------------------------------------------------------------
+# Crawl replay over captured pages
+
+
+def _replay(spark: SparkSession, folder: str) -> "CrawlReplay":
+    from estatelens.plans.crawl_replay import CrawlReplay
+
+    return CrawlReplay(
+        requests=read_table(spark, folder, "crawl_requests"),
+        captures=read_table(spark, folder, "page_captures"),
+        slugs=read_table(spark, folder, "city_slugs"),
+        labels=read_table(spark, folder, "feature_labels"),
+    )
+
+
+def latest_captures(spark: SparkSession, folder: str) -> DataFrame:
+    """One chosen capture per run, page address and kind."""
+    return _replay(spark, folder).latest
+
+
+def select_index_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Each crawl request's captured index pages."""
+    return _replay(spark, folder).selected
+
+
+def extract_cards(spark: SparkSession, folder: str) -> DataFrame:
+    """Listing cards of the selected index pages."""
+    return _replay(spark, folder).cards.drop("fetched_at")
+
+
+def valid_cards(spark: SparkSession, folder: str) -> DataFrame:
+    """Cards with a title element and a listing link."""
+    return _replay(spark, folder).valid.select(*crawl.CARD_KEY, "title", "href")
+
+
+def identify_listings(spark: SparkSession, folder: str) -> DataFrame:
+    """Listing id and address of each valid card."""
+    return crawl.identify_listings(_replay(spark, folder).valid)
+
+
+def normalize_prices(spark: SparkSession, folder: str) -> DataFrame:
+    """Card price text read as a number."""
+    return crawl.normalize_prices(_replay(spark, folder).cards)
+
+
+def card_fallbacks(spark: SparkSession, folder: str) -> DataFrame:
+    """Fallback bedrooms and neighbourhood from card text."""
+    return crawl.card_fallbacks(_replay(spark, folder).cards)
+
+
+def page_cutoff(spark: SparkSession, folder: str) -> DataFrame:
+    """Index pages read before each request's first failed, missing or empty page."""
+    return _replay(spark, folder).kept_pages
+
+
+def cap_listings(spark: SparkSession, folder: str) -> DataFrame:
+    """The first max_listings valid cards of each request."""
+    return _replay(spark, folder).capped.select(*crawl.CARD_KEY, "rank")
+
+
+def run_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Candidates and kept listings per page, request and run."""
+    r = _replay(spark, folder)
+    return crawl.run_counts(r.requests, r.kept_pages, r.capped)
+
+
+def requested_city_prices(spark: SparkSession, folder: str) -> DataFrame:
+    """Kept cards and their card price range per crawl request."""
+    r = _replay(spark, folder)
+    priced = r.capped.withColumn("price", price_from_text(F.col("price_text")))
+    return crawl.requested_city_prices(r.requests, priced)
+
+
+def validate_requests(spark: SparkSession, folder: str) -> DataFrame:
+    """Problems found in crawl requests."""
+    return crawl.validate_requests(read_table(spark, folder, "crawl_requests"), read_table(spark, folder, "city_slugs"))
+
+
+def capture_failures(spark: SparkSession, folder: str) -> DataFrame:
+    """Failed fetches per run, page kind and status code."""
+    return crawl.capture_failures(read_table(spark, folder, "page_captures"))
+
+
+def extract_details(spark: SparkSession, folder: str) -> DataFrame:
+    """Blocks, feature items and text of each chosen successful detail page."""
+    return _replay(spark, folder).details
+
+
+def detail_locations(spark: SparkSession, folder: str) -> DataFrame:
+    """City, district and area of each detail page."""
+    return _replay(spark, folder).locations
+
+
+def match_features(spark: SparkSession, folder: str) -> DataFrame:
+    """Detail feature items matched to labels, with typed values."""
+    return _replay(spark, folder).features.select("run_id", "url", "item_pos", "key", "raw_value", "value")
+
+
+def pivot_features(spark: SparkSession, folder: str) -> DataFrame:
+    """One row of feature columns per detail page."""
+    return _replay(spark, folder).pivot
+
+
+def unit_prices(spark: SparkSession, folder: str) -> DataFrame:
+    """Price per square metre text of each detail page."""
+    return _replay(spark, folder).unit_prices
+
+
+def feature_coverage(spark: SparkSession, folder: str) -> DataFrame:
+    """Share of detail pages carrying each feature, per run."""
+    r = _replay(spark, folder)
+    return details.feature_coverage(r.details, r.pivot)
+
+
+def assemble_listings(spark: SparkSession, folder: str) -> DataFrame:
+    """Kept cards enriched with their detail page."""
+    from estatelens.plans.crawl_replay import ASSEMBLED_COLUMNS
+
+    return _replay(spark, folder).assembled().select(*ASSEMBLED_COLUMNS)
