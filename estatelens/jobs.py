@@ -12,7 +12,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from estatelens.functions.prices import price_from_text
-from estatelens.operators import crawl, details, market, portal, records
+from estatelens.operators import crawl, details, market, portal, records, synthetic, valuation
+from estatelens.plans import exports
+from estatelens.session import new_output_dir
 from estatelens.sources.tables import read_table
 
 
@@ -280,3 +282,89 @@ def assemble_listings(spark: SparkSession, folder: str) -> DataFrame:
     from estatelens.plans.crawl_replay import ASSEMBLED_COLUMNS
 
     return _replay(spark, folder).assembled().select(*ASSEMBLED_COLUMNS)
+
+
+# ---------------------------------------------------------------------------
+# Valuation
+
+
+def baseline_fair_value(spark: SparkSession, folder: str) -> DataFrame:
+    """Median unit price of city and type times size, per current listing."""
+    return valuation.baseline_fair_value(current_listings(spark, folder))
+
+
+def value_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Baseline value score and band per current listing."""
+    return valuation.value_scores(baseline_fair_value(spark, folder))
+
+
+def best_value(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten best-value fitting listings per saved search."""
+    current = current_listings(spark, folder)
+    scored = valuation.value_scores(valuation.baseline_fair_value(current))
+    return valuation.best_value(scored, current, read_table(spark, folder, "saved_searches"))
+
+
+def fair_value_model(spark: SparkSession, folder: str) -> DataFrame:
+    """Fit the tree-ensemble fair-value model, save it, and predict every current listing."""
+    rows = valuation.model_rows(_state(spark, folder))
+    model = valuation.fit_fair_value(rows)
+    model.write().overwrite().save(new_output_dir(spark, "fair_value_model") + "/model")
+    scored = valuation.predict_fair_value(model, rows.where(F.col("city").isNotNull()))
+    return scored.select("source", "external_id", "price", "predicted_price")
+
+
+def model_metrics(spark: SparkSession, folder: str) -> DataFrame:
+    """Five-fold cross-validated MAE and R squared of the fair-value model."""
+    rows = valuation.model_rows(_state(spark, folder))
+    return valuation.fold_metrics(valuation.out_of_fold_predictions(rows))
+
+
+def find_undervalued_listings(spark: SparkSession, folder: str) -> DataFrame:
+    """Out-of-fold fair value, score and band per current listing; writes the scored table."""
+    out_dir = new_output_dir(spark, "find_undervalued_listings")
+    rows = valuation.model_rows(_state(spark, folder)).where(
+        (F.col("price") > 0) & (F.col("_property_area_sqm") > 0)
+    )
+    oof = valuation.out_of_fold_predictions(rows)
+    score = valuation.value_score(F.col("predicted_price"), F.col("price"))
+    scored = oof.select(
+        "source", "external_id", "price", "predicted_price", score.alias("value_score"),
+        valuation.value_band(score).alias("value_band"), "fold",
+    )
+    scored.write.parquet(out_dir + "/scored")
+    valuation.fit_fair_value(rows).write().save(out_dir + "/model")
+    return spark.read.parquet(out_dir + "/scored")
+
+
+def market_segments(spark: SparkSession, folder: str) -> DataFrame:
+    """Five K-Means market segments of current listings."""
+    return valuation.market_segments(current_listings(spark, folder))
+
+
+def segment_profiles(spark: SparkSession, folder: str) -> DataFrame:
+    """Size, price and unit price profile of each market segment."""
+    current = current_listings(spark, folder)
+    return valuation.segment_profiles(valuation.market_segments(current), current)
+
+
+# ---------------------------------------------------------------------------
+# Synthetic data and exports
+
+
+def generate_synthetic_listings(spark: SparkSession, folder: str) -> DataFrame:
+    """Synthetic 25-column listings keyed by the distinct record ids; writes the full table."""
+    keys = _records(spark, folder).select(F.col("record_id").alias("k")).distinct()
+    table = synthetic.synthetic_listings(keys)
+    out = new_output_dir(spark, "generate_synthetic_listings") + "/listings"
+    table.write.parquet(out)
+    return spark.read.parquet(out).select(
+        "k", "source", "external_id", "city", "property_type", "bedrooms", "property_area_sqm", "price", "scraped_date"
+    )
+
+
+def export_listings_json(spark: SparkSession, folder: str) -> DataFrame:
+    """Export every listing record as JSON and read the export back."""
+    target = new_output_dir(spark, "export_listings_json")
+    exports.export_listings_json(_records(spark, folder), target)
+    return exports.read_listings_json(spark, target)
