@@ -368,3 +368,25 @@ def export_listings_json(spark: SparkSession, folder: str) -> DataFrame:
     target = new_output_dir(spark, "export_listings_json")
     exports.export_listings_json(_records(spark, folder), target)
     return exports.read_listings_json(spark, target)
+
+
+def collect_listings(spark: SparkSession, folder: str) -> DataFrame:
+    """End-to-end crawl replay: writes the listings table and its JSON export, returns the table."""
+    out = new_output_dir(spark, "collect_listings")
+    listings = _replay(spark, folder).listings()
+    listings.write.parquet(out + "/listings")
+    table = spark.read.parquet(out + "/listings")
+    exports.export_listings_json(table, out + "/export")
+    return table
+
+
+def ingest_log(spark: SparkSession, folder: str) -> DataFrame:
+    """Per crawl run log: time span, pages, failures, requests and listings; writes the log table."""
+    from estatelens.plans.crawl_replay import ingest_log as build_log
+
+    r = _replay(spark, folder)
+    out = new_output_dir(spark, "ingest_log")
+    r.listings().select("run_id").write.parquet(out + "/listings_runs")
+    log = build_log(r.requests, r.captures.drop("html"), spark.read.parquet(out + "/listings_runs"))
+    log.write.parquet(out + "/scraping_log")
+    return spark.read.parquet(out + "/scraping_log")

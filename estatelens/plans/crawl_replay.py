@@ -150,3 +150,25 @@ ASSEMBLED_COLUMNS = [
 ]
 
 DETAIL_KEY_NAMES = [k for k, _ in DETAIL_KEYS]
+
+
+def ingest_log(requests: DataFrame, captures: DataFrame, listings: DataFrame) -> DataFrame:
+    """Per crawl run: capture time span, pages by kind, failures, requests and listings."""
+    req = crawl.unique_requests(requests).groupBy("run_id").agg(F.count(F.lit(1)).alias("n_requests"))
+    cap = captures.groupBy("run_id").agg(
+        F.min("fetched_at").alias("started_at"),
+        F.max("fetched_at").alias("ended_at"),
+        F.count_if(F.col("kind") == "index").alias("n_index"),
+        F.count_if(F.col("kind") == "detail").alias("n_detail"),
+        F.count_if(~F.col("ok")).alias("n_failed"),
+    )
+    lst = listings.groupBy("run_id").agg(F.count(F.lit(1)).alias("_n_listings"))
+    zero = F.lit(0).cast("bigint")
+    return req.join(cap, "run_id", "left").join(lst, "run_id", "left").select(
+        "run_id", "started_at", "ended_at",
+        F.coalesce("n_index", zero).alias("n_index"),
+        F.coalesce("n_detail", zero).alias("n_detail"),
+        F.coalesce("n_failed", zero).alias("n_failed"),
+        "n_requests",
+        F.coalesce("_n_listings", zero).alias("n_listings"),
+    )
