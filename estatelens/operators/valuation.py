@@ -93,10 +93,10 @@ CATEGORICAL = ["city", "district", "property_type"]
 NUMERIC = ["property_area_sqm", "bedrooms", "bathrooms"]
 
 
-def model_rows(state: DataFrame) -> DataFrame:
-    """Current listings with the model's features; never the price-derived unit price."""
+def model_rows(state: DataFrame, keep: tuple = ()) -> DataFrame:
+    """Listings (or records) with the model's features; never the price-derived unit price."""
     return state.select(
-        *LISTING_KEY, "price",
+        *LISTING_KEY, "price", *keep,
         *[F.coalesce(F.col(c), F.lit("(none)")).alias(f"_{c}") for c in CATEGORICAL],
         *[F.coalesce(F.col(c).cast("double"), F.lit(-1.0)).alias(f"_{c}") for c in NUMERIC],
         F.coalesce(F.col("amenities"), F.array().cast("array<string>")).alias("_amenities"),
