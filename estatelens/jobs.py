@@ -390,3 +390,20 @@ def ingest_log(spark: SparkSession, folder: str) -> DataFrame:
     log = build_log(r.requests, r.captures.drop("html"), spark.read.parquet(out + "/listings_runs"))
     log.write.parquet(out + "/scraping_log")
     return spark.read.parquet(out + "/scraping_log")
+
+
+def refresh_property_store(spark: SparkSession, folder: str) -> DataFrame:
+    """Load all listing records into a fresh property store in three arrival-ordered loads.
+
+    The last load is applied twice, as a rerun after a stop would, to show
+    that a repeated load changes nothing. Returns the final properties table.
+    """
+    from estatelens.plans import property_store
+
+    store = new_output_dir(spark, "refresh_property_store")
+    recs = _records(spark, folder)
+    property_store.refresh_in_loads(spark, store, recs, 3)
+    cuts = property_store.arrival_cuts(recs, 3)
+    last = recs.where(F.unix_micros(F.col("ingested_at").cast("timestamp")) > F.lit(cuts[-1]))
+    property_store.load_records(spark, store, last, 3)
+    return property_store.properties(spark, store, 3)
