@@ -272,6 +272,23 @@ SELECT *, CASE WHEN value_score > 1.1 THEN 'undervalued' WHEN value_score < 0.9
 FROM s
 """
 
+BEST_VALUE = f"""
+WITH {_CURRENT_CTE},
+v AS ({VALUE_SCORES}),
+l AS (SELECT v.source, v.external_id, v.price, v.value_score, c.city, c.bedrooms,
+             lower({_trim('c.property_type')}) AS t
+      FROM v JOIN cur c USING (source, external_id) WHERE v.value_score IS NOT NULL AND c.city IS NOT NULL),
+s AS (SELECT search_id, {_city('city', SITE_CITIES)} AS scity, max_price, min_bedrooms,
+             lower({_trim('property_type')}) AS stype FROM saved_searches),
+m AS (SELECT s.search_id, l.* FROM s JOIN l ON (s.scity IS NULL OR s.scity = l.city)
+      AND (s.max_price IS NULL OR l.price <= s.max_price)
+      AND (s.min_bedrooms IS NULL OR l.bedrooms >= s.min_bedrooms)
+      AND (s.stype IS NULL OR l.t = s.stype))
+SELECT search_id, CAST(rank AS INTEGER) AS rank, source, external_id, price, value_score FROM (
+  SELECT *, row_number() OVER (PARTITION BY search_id ORDER BY value_score DESC, price, source, external_id) AS rank
+  FROM m) WHERE rank <= 10
+"""
+
 QUALITY_REPORT = f"""
 WITH d AS (SELECT * FROM listing_records QUALIFY row_number() OVER (PARTITION BY record_id ORDER BY batch_id) = 1),
 c AS (SELECT d.source, d.price AS stored_price, d.property_area_sqm AS size, {_blank('d.price_per_sqm')} AS ppsqm,
@@ -376,6 +393,7 @@ ALL = {
     "price_change_summary": PRICE_CHANGE_SUMMARY,
     "baseline_fair_value": BASELINE_FAIR_VALUE,
     "value_scores": VALUE_SCORES,
+    "best_value": BEST_VALUE,
     "quality_report": QUALITY_REPORT,
     "portal_current_ads": PORTAL_CURRENT_ADS,
     "merge_sources": MERGE_SOURCES,

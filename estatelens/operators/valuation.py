@@ -52,21 +52,80 @@ def value_scores(predictions: DataFrame) -> DataFrame:
     )
 
 
+CANDIDATE_DDL = (
+    "source string, external_id string, price double, value_score double, city string, bedrooms int, _type string"
+)
+
+
+def _price_frontier(k: int):
+    """Listings that are among the ``k`` best of all listings no dearer than themselves.
+
+    Rows are walked by price (best first within a price), keeping the ``k``
+    best rank keys seen so far; a listing outside them is beaten by ``k``
+    cheaper-or-equal, better-scored listings and can never make any budget's
+    top ``k``.
+    """
+    import bisect
+
+    import pandas as pd
+
+    def frontier(pdf: pd.DataFrame) -> pd.DataFrame:
+        pdf = pdf.sort_values(["price", "value_score", "source", "external_id"],
+                              ascending=[True, False, True, True], kind="mergesort")
+        best: list = []
+        keep = []
+        for score, price, src, ext in zip(pdf["value_score"], pdf["price"], pdf["source"], pdf["external_id"]):
+            key = (-score, price, src, ext)
+            if len(best) < k or key < best[-1]:
+                keep.append(True)
+                bisect.insort(best, key)
+                if len(best) > k:
+                    best.pop()
+            else:
+                keep.append(False)
+        return pdf[keep]
+
+    return frontier
+
+
+def best_value_candidates(listings: DataFrame, k: int = 10, slices: int = 16) -> DataFrame:
+    """Listings that can be in some search's top ``k``, per (city, type, bedrooms).
+
+    Every listing that fits a search shares city, type and bedrooms with the
+    listings of its group, so a listing beaten by ``k`` cheaper-or-equal,
+    better-scored listings of its group is never selected. Groups are first
+    cut into hash slices so a large group is pruned in parallel (pruning
+    against a subset keeps a superset), then each group's survivors are
+    pruned again together.
+    """
+    cols = [c.split(" ")[0] for c in CANDIDATE_DDL.split(", ")]
+    group = ["city", "_type", "bedrooms"]
+    frontier = _price_frontier(k)
+    first = listings.select(*cols).withColumn("_slice", F.pmod(F.xxhash64(*LISTING_KEY), F.lit(slices)))
+    local = first.groupBy(*group, "_slice").applyInPandas(
+        lambda pdf: frontier(pdf).drop(columns=["_slice"]), CANDIDATE_DDL
+    )
+    return local.groupBy(*group).applyInPandas(frontier, CANDIDATE_DDL)
+
+
 def best_value(scored: DataFrame, current: DataFrame, searches: DataFrame, k: int = 10) -> DataFrame:
     """For each saved search, the ``k`` best-scored current listings that fit it.
 
     Fit: same city (a search without city takes any), price within budget,
     at least the minimum bedrooms, same property type ignoring case and
-    padding. Searches with a city join listings on the city key; searches
-    without one are matched per city as well, by pairing them with the
-    cities that have listings (a short list computed as a scalar), so every join is an equi-join on city. The
-    top ``k`` per search is a window limited by a literal bound, which Spark
-    runs as a per-partition group limit before the final sort.
+    padding. Listings are first pruned to the few per (city, type, bedrooms)
+    that can be in any search's top ``k`` (see :func:`best_value_candidates`),
+    so each search meets a small candidate set instead of every listing of its
+    city. Searches without a city are paired with the cities that have
+    listings (a short list computed as a scalar), so every join is an
+    equi-join on city. The top ``k`` per search is a window limited by a
+    literal bound.
     """
     listings = scored.where(F.col("value_score").isNotNull()).join(
         current.select(*LISTING_KEY, "city", "bedrooms", F.lower(strip_ws(F.col("property_type"))).alias("_type")),
         LISTING_KEY,
     ).where(F.col("city").isNotNull())
+    candidates = best_value_candidates(listings, k)
     s = searches.select(
         "search_id", canonical_city(F.col("city")).alias("_scity"), "max_price", "min_bedrooms",
         F.lower(strip_ws(F.col("property_type"))).alias("_stype"),
@@ -74,7 +133,7 @@ def best_value(scored: DataFrame, current: DataFrame, searches: DataFrame, k: in
     all_cities = listings.select(F.array_sort(F.collect_set("city"))).scalar()
     any_city = s.where(F.col("_scity").isNull()).drop("_scity").select("*", F.explode(all_cities).alias("_scity"))
     expanded = s.where(F.col("_scity").isNotNull()).unionByName(any_city)
-    pairs = expanded.join(listings, expanded["_scity"] == listings["city"])
+    pairs = expanded.join(candidates, expanded["_scity"] == candidates["city"])
     fits = (
         (F.col("max_price").isNull() | (F.col("price") <= F.col("max_price")))
         & (F.col("min_bedrooms").isNull() | (F.col("bedrooms") >= F.col("min_bedrooms")))

@@ -87,3 +87,32 @@ def test_unit_price_header(spark):
     pivot = spark.createDataFrame([("r", "a", None)], "run_id string, url string, price_per_sqm string")
     rows = details.unit_prices(d, pivot).orderBy("url").collect()
     assert [r.price_per_sqm for r in rows] == ["1.881", "1881", None]
+
+
+def test_best_value_pruning_keeps_every_answer(spark):
+    """Pruned candidates give the same top lists as matching every listing (many ties, made-up rows)."""
+    import random
+
+    from estatelens.operators import valuation
+
+    rnd = random.Random(1)
+    rows = []
+    for i in range(400):
+        price = float(rnd.choice([100, 120, 150, 150, 200, 260]))
+        rows.append(("s", str(i), price, rnd.choice([0.8, 1.0, 1.0, 1.2, 1.5]), rnd.choice(["A", "B"]),
+                     rnd.choice([1, 2, 3, None]), rnd.choice(["flat", "villa", None])))
+    listings = spark.createDataFrame(rows, valuation.CANDIDATE_DDL)
+    kept = valuation.best_value_candidates(listings, k=3, slices=4).collect()
+    all_rows = listings.collect()
+
+    def top(rows_, city, budget, beds, typ):
+        fit = [r for r in rows_ if r.city == city and r.price <= budget
+               and (beds is None or (r.bedrooms is not None and r.bedrooms >= beds)) and (typ is None or r._type == typ)]
+        fit.sort(key=lambda r: (-r.value_score, r.price, r.source, r.external_id))
+        return [r.external_id for r in fit[:3]]
+
+    for city in ["A", "B"]:
+        for budget in [100, 130, 150, 199, 1000]:
+            for beds in [None, 1, 2, 3]:
+                for typ in [None, "flat", "villa"]:
+                    assert top(kept, city, budget, beds, typ) == top(all_rows, city, budget, beds, typ)
