@@ -289,6 +289,19 @@ SELECT search_id, CAST(rank AS INTEGER) AS rank, source, external_id, price, val
   FROM m) WHERE rank <= 10
 """
 
+STREAM_NEW_LISTINGS_HOURLY = f"""
+WITH d AS (SELECT record_id, ingested_at, scraped_date, source, external_id, {_city('city', SITE_CITIES)} AS city
+           FROM listing_records QUALIFY row_number() OVER (PARTITION BY record_id ORDER BY ingested_at) = 1),
+c AS (SELECT * FROM d WHERE city IS NOT NULL),
+o AS (SELECT *, date_trunc('hour', scraped_date) AS window_start,
+             max(scraped_date) OVER (ORDER BY ingested_at, record_id
+                                     ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS prior
+      FROM c)
+SELECT city, window_start, count(*) AS n_records, count(DISTINCT (source, external_id)) AS n_listings
+FROM o WHERE prior IS NULL OR NOT (window_start + INTERVAL 1 HOUR <= prior - INTERVAL 2 HOUR)
+GROUP BY ALL
+"""
+
 QUALITY_REPORT = f"""
 WITH d AS (SELECT * FROM listing_records QUALIFY row_number() OVER (PARTITION BY record_id ORDER BY batch_id) = 1),
 c AS (SELECT d.source, d.price AS stored_price, d.property_area_sqm AS size, {_blank('d.price_per_sqm')} AS ppsqm,
