@@ -302,6 +302,101 @@ FROM o WHERE prior IS NULL OR NOT (window_start + INTERVAL 1 HOUR <= prior - INT
 GROUP BY ALL
 """
 
+_DISTINCT_RECORDS = "(SELECT * FROM listing_records QUALIFY row_number() OVER (PARTITION BY record_id ORDER BY ingested_at) = 1)"
+
+STREAM_DEDUP_RECORDS = f"""
+SELECT record_id, batch_id, ingested_at, source, external_id, price, scraped_date FROM {_DISTINCT_RECORDS}
+"""
+
+STREAM_LATE_RECORDS = f"""
+SELECT record_id, source, external_id, scraped_date, ingested_at,
+       (epoch_us(ingested_at) - epoch_us(scraped_date)) / 3600000000.0 AS lag_hours
+FROM {_DISTINCT_RECORDS}
+WHERE (epoch_us(ingested_at) - epoch_us(scraped_date)) / 3600000000.0 > 24
+"""
+
+# A record changes a listing's state only when it is newer than every earlier
+# priced record of the listing (in arrival order); a drop is such a record
+# priced below the previous state-changing record.
+PRICE_DROP_ALERTS = f"""
+WITH p AS (SELECT * FROM {_DISTINCT_RECORDS} WHERE price IS NOT NULL),
+m AS (SELECT *, max(scraped_date) OVER (PARTITION BY source, external_id ORDER BY ingested_at, record_id
+                                        ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS prior_max
+      FROM p),
+a AS (SELECT *, lag(price) OVER (PARTITION BY source, external_id ORDER BY ingested_at, record_id) AS prev_price
+      FROM m WHERE prior_max IS NULL OR scraped_date > prior_max)
+SELECT source, external_id, scraped_date, prev_price AS old_price, price AS new_price, prev_price - price AS "drop"
+FROM a WHERE prev_price IS NOT NULL AND price < prev_price
+"""
+
+STREAM_SAVED_SEARCH_ALERTS = f"""
+WITH clean AS ({_CLEAN_SELECT}),
+s AS (SELECT search_id, created_at, {_city('city', SITE_CITIES)} AS scity, max_price, min_bedrooms,
+             lower({_trim('property_type')}) AS stype FROM saved_searches),
+m AS (SELECT s.search_id, c.* FROM s JOIN clean c ON c.city IS NOT NULL AND (s.scity IS NULL OR s.scity = c.city)
+      AND (s.max_price IS NULL OR c.price <= s.max_price)
+      AND (s.min_bedrooms IS NULL OR c.bedrooms >= s.min_bedrooms)
+      AND (s.stype IS NULL OR lower({_trim('c.property_type')}) = s.stype)
+      AND c.scraped_date >= s.created_at)
+SELECT search_id, source, external_id, record_id, price FROM m
+QUALIFY row_number() OVER (PARTITION BY search_id, source, external_id ORDER BY ingested_at, record_id) = 1
+"""
+
+SELECT_INDEX_PAGES = """
+WITH r AS (SELECT DISTINCT ON (run_id, request_no) * FROM crawl_requests),
+b AS (SELECT r.run_id, r.request_no, coalesce(r.max_pages, 999) AS lim,
+             'https://listings.example/real-estate-for-sale/' ||
+             CASE WHEN r.city IS NULL OR r.city = '' THEN '' ELSE coalesce(s.slug, lower(r.city)) || '/' END AS base
+      FROM r LEFT JOIN city_slugs s ON s.city = lower(r.city)),
+p AS (SELECT run_id, request_no, CAST(n AS INTEGER) AS page_no,
+             CASE WHEN n = 1 THEN base ELSE base || '?page=' || CAST(n AS VARCHAR) END AS url
+      FROM b, range(1, lim + 1) t(n) WHERE lim >= 1),
+c AS (SELECT run_id, url, arg_max(capture_id, (ok, fetched_at, capture_id)) AS capture_id,
+             arg_max(fetched_at, (ok, fetched_at, capture_id)) AS fetched_at,
+             arg_max(ok, (ok, fetched_at, capture_id)) AS ok
+      FROM page_captures WHERE kind = 'index' GROUP BY ALL)
+SELECT p.run_id, p.request_no, p.page_no, p.url, c.capture_id, c.fetched_at, c.ok FROM p JOIN c USING (run_id, url)
+"""
+
+
+def _h(tag: str) -> str:
+    return f"CAST('0x' || substr(md5('42|{tag}|' || CAST(k AS VARCHAR)), 1, 8) AS BIGINT)"
+
+
+def _pick(tag: str, options) -> str:
+    acc, whens = 0, []
+    for value, weight in options:
+        acc += weight
+        whens.append(f"WHEN {_h(tag)} % 100 < {acc} THEN {value}")
+    return "CASE " + " ".join(whens) + " END"
+
+
+_TYPES = [("'Apartment'", 40, 10, 1, 3, 50, 30, -15, 24), ("'Semi-detached'", 25, 13, 2, 4, 100, 40, -25, 39),
+          ("'Detached house'", 20, 15, 3, 5, 100, 40, -25, 39), ("'Villa'", 10, 20, 3, 5, 100, 40, -25, 39),
+          ("'Penthouse'", 5, 18, 2, 4, 80, 40, -20, 29)]
+_CITIES = [("'Nicosia'", 35, 10), ("'Limassol'", 30, 14), ("'Larnaca'", 15, 9), ("'Paphos'", 15, 12),
+           ("'Famagusta'", 5, 8)]
+
+GENERATE_SYNTHETIC_LISTINGS = f"""
+WITH keys AS (SELECT DISTINCT record_id AS k FROM listing_records),
+a AS (SELECT k, {_pick('city', [(c, w) for c, w, _ in _CITIES])} AS city,
+             {_pick('city', [(str(f), w) for _, w, f in _CITIES])} AS cf,
+             {_pick('type', [(t[0], t[1]) for t in _TYPES])} AS property_type,
+             {_pick('type', [(str(t[2]), t[1]) for t in _TYPES])} AS tf,
+             {_pick('type', [(f"{t[3]} + {_h('bed')} % {t[4] - t[3] + 1}", t[1]) for t in _TYPES])} AS bedrooms,
+             {_pick('type', [(f"{t[5]}", t[1]) for t in _TYPES])} AS size_base,
+             {_pick('type', [(f"{t[6]}", t[1]) for t in _TYPES])} AS size_per_bed,
+             {_pick('type', [(f"{t[7]} + {_h('size')} % {t[8] - t[7] + 1}", t[1]) for t in _TYPES])} AS size_noise,
+             8500 + {_h('noise')} % 3000 AS noise, {_h('days')} % 7 AS days
+      FROM keys),
+b AS (SELECT *, CAST(size_base + size_per_bed * bedrooms + size_noise AS INTEGER) AS property_area_sqm FROM a)
+SELECT k, 'mock_data' AS source, 'MOCK' || CAST(10000 + k AS VARCHAR) AS external_id, city, property_type,
+       CAST(bedrooms AS INTEGER) AS bedrooms, property_area_sqm,
+       CAST(round_even(CAST((1800 * cf * tf * noise * property_area_sqm) // 1000000 AS DOUBLE), -3) AS DOUBLE) AS price,
+       TIMESTAMP '2026-03-02 00:00:00' - to_days(CAST(days AS INTEGER)) AS scraped_date
+FROM b
+"""
+
 QUALITY_REPORT = f"""
 WITH d AS (SELECT * FROM listing_records QUALIFY row_number() OVER (PARTITION BY record_id ORDER BY batch_id) = 1),
 c AS (SELECT d.source, d.price AS stored_price, d.property_area_sqm AS size, {_blank('d.price_per_sqm')} AS ppsqm,
@@ -414,4 +509,6 @@ ALL = {
     "latest_captures": LATEST_CAPTURES,
     "capture_failures": CAPTURE_FAILURES,
     "validate_requests": VALIDATE_REQUESTS,
+    "select_index_pages": SELECT_INDEX_PAGES,
+    "generate_synthetic_listings": GENERATE_SYNTHETIC_LISTINGS,
 }
