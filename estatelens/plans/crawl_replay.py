@@ -36,11 +36,14 @@ class CrawlReplay:
 
     @cached_property
     def latest(self) -> DataFrame:
-        return crawl.latest_captures(self.captures.drop("html"))
+        # One row per page address, read by both the index and the detail side.
+        return crawl.latest_captures(self.captures.drop("html")).checkpoint()
 
     @cached_property
     def parsed_index(self) -> DataFrame:
-        return crawl.parsed_index_pages(self.captures, self.profile)
+        # Checkpointed: several branches of the plan read the parse result, and
+        # the Python parse should run once, with lineage cut for recovery.
+        return crawl.parsed_index_pages(self.captures, self.profile).checkpoint()
 
     @cached_property
     def selected(self) -> DataFrame:
@@ -64,7 +67,7 @@ class CrawlReplay:
 
     @cached_property
     def parsed_details(self) -> DataFrame:
-        return details.parsed_detail_pages(self.captures, self.profile)
+        return details.parsed_detail_pages(self.captures, self.profile).checkpoint()
 
     @cached_property
     def details(self) -> DataFrame:
