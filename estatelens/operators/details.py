@@ -115,3 +115,17 @@ def feature_coverage(details: DataFrame, pivot: DataFrame) -> DataFrame:
     return rows.groupBy("run_id", "key").agg(
         F.count(F.lit(1)).alias("n_pages"), F.count_if("_has").alias("n_with")
     ).withColumn("share", F.col("n_with") / F.col("n_pages"))
+
+
+def comma_locations(df: DataFrame, column: str) -> DataFrame:
+    """Add city, district and area from a comma-separated location text.
+
+    The first three parts, each stripped of white space; a missing part is
+    ''. Further parts are ignored. Rows with a null text get nulls.
+    """
+    parts = F.split(F.col(column), ",", -1)
+
+    def part(i):
+        return F.when(F.col(column).isNotNull(), F.coalesce(strip_ws(F.get(parts, i)), F.lit("")))
+
+    return df.withColumns({"city": part(0), "district": part(1), "area": part(2)})

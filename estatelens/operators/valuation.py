@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from estatelens.functions.stats import exact_quantiles
 from estatelens.functions.text import canonical_city, strip_ws
 from estatelens.operators.records import LISTING_KEY
+from estatelens.session import materialize
 
 UNDERVALUED_ABOVE = 1.1
 OVERVALUED_BELOW = 0.9
@@ -188,9 +189,15 @@ def fair_value_pipeline(estimator: str = "rf", seed: int = 7) -> Pipeline:
     return Pipeline(stages=stages + [reg])
 
 
-def fit_fair_value(train: DataFrame, estimator: str = "rf") -> PipelineModel:
-    """Fit on rows with a positive price; the label is log(price)."""
-    rows = train.where(F.col("price") > 0).withColumn("_label", F.log(F.col("price"))).checkpoint()
+def fit_fair_value(train: DataFrame, estimator: str = "rf", store: bool = True) -> PipelineModel:
+    """Fit on rows with a positive price; the label is log(price).
+
+    The training rows are stored first (``store``) so the many passes of the
+    tree learner read a table instead of recomputing the listing state.
+    """
+    rows = train.where(F.col("price") > 0).withColumn("_label", F.log(F.col("price")))
+    if store:
+        rows = materialize(rows, "training_rows")
     return fair_value_pipeline(estimator).fit(rows)
 
 
@@ -203,13 +210,13 @@ def out_of_fold_predictions(rows: DataFrame, n_folds: int = 5, estimator: str =
     """Each priced row predicted by a model trained on the other folds.
 
     The fold loop runs on the driver, but each fit and prediction is a
-    distributed Spark ML job over the rows. The rows are checkpointed first
-    so the fits do not recompute the listing state for every tree level.
+    distributed Spark ML job over the rows. The rows are stored first so
+    the fits do not recompute the listing state for every tree level.
     """
-    data = rows.where(F.col("price") > 0).withColumn("fold", fold_of(n_folds)).checkpoint()
+    data = materialize(rows.where(F.col("price") > 0).withColumn("fold", fold_of(n_folds)), "model_rows")
     parts = []
     for f in range(n_folds):
-        model = fit_fair_value(data.where(F.col("fold") != f), estimator)
+        model = fit_fair_value(data.where(F.col("fold") != f), estimator, store=False)
         parts.append(predict_fair_value(model, data.where(F.col("fold") == f)).select(
             *LISTING_KEY, "price", "predicted_price", "fold"
         ))

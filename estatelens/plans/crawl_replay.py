@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from estatelens.config import DEFAULT_PROFILE, DETAIL_KEYS, RECORD_COLUMNS, SiteProfile
 from estatelens.operators import crawl, details
+from estatelens.session import materialize
 
 CARD_KEY = crawl.CARD_KEY
 
@@ -37,13 +38,13 @@ class CrawlReplay:
     @cached_property
     def latest(self) -> DataFrame:
         # One row per page address, read by both the index and the detail side.
-        return crawl.latest_captures(self.captures.drop("html")).checkpoint()
+        return materialize(crawl.latest_captures(self.captures.drop("html")), "latest_captures")
 
     @cached_property
     def parsed_index(self) -> DataFrame:
-        # Checkpointed: several branches of the plan read the parse result, and
+        # Stored once: several branches of the plan read the parse result, and
         # the Python parse should run once, with lineage cut for recovery.
-        return crawl.parsed_index_pages(self.captures, self.profile).checkpoint()
+        return materialize(crawl.parsed_index_pages(self.captures, self.profile), "parsed_index_pages")
 
     @cached_property
     def selected(self) -> DataFrame:
@@ -67,7 +68,7 @@ class CrawlReplay:
 
     @cached_property
     def parsed_details(self) -> DataFrame:
-        return details.parsed_detail_pages(self.captures, self.profile).checkpoint()
+        return materialize(details.parsed_detail_pages(self.captures, self.profile), "parsed_detail_pages")
 
     @cached_property
     def details(self) -> DataFrame:

@@ -40,3 +40,16 @@ def checked_broadcast(df: DataFrame, max_rows: int) -> DataFrame:
     """
     n = df.limit(max_rows + 1).count()
     return F.broadcast(df) if n <= max_rows else df
+
+
+def materialize(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` as a Parquet table under the shared folder and read it back.
+
+    Cuts the lineage (a lost executor does not replay the upstream work),
+    computes the input exactly once, and later readers get column pruning
+    and filter pushdown on the stored table.
+    """
+    spark = df.sparkSession
+    path = f"{new_output_dir(spark, 'materialized')}/{name}"
+    df.write.parquet(path)
+    return spark.read.parquet(path)

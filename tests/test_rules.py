@@ -116,3 +116,10 @@ def test_best_value_pruning_keeps_every_answer(spark):
             for beds in [None, 1, 2, 3]:
                 for typ in [None, "flat", "villa"]:
                     assert top(kept, city, budget, beds, typ) == top(all_rows, city, budget, beds, typ)
+
+
+def test_comma_locations(spark):
+    df = spark.createDataFrame([("A, B, C, D",), ("A",), (" A ,B",), (None,)], "loc string")
+    rows = details.comma_locations(df, "loc").collect()
+    assert [(r.city, r.district, r.area) for r in rows] == [
+        ("A", "B", "C"), ("A", "", ""), ("A", "B", ""), (None, None, None)]
