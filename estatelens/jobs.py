@@ -407,3 +407,8 @@ def refresh_property_store(spark: SparkSession, folder: str) -> DataFrame:
     last = recs.where(F.unix_micros(F.col("ingested_at").cast("timestamp")) > F.lit(cuts[-1]))
     property_store.load_records(spark, store, last, 3)
     return property_store.properties(spark, store, 3)
+
+
+def unit_price_outliers(spark: SparkSession, folder: str) -> DataFrame:
+    """Current listings priced far above or below their district per square metre."""
+    return market.unit_price_outliers(_state(spark, folder))

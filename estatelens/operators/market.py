@@ -225,3 +225,24 @@ def stale_listings(current: DataFrame, records: DataFrame, days: int = 30) -> Da
         whole_days_between(F.col("last_seen"), as_of).alias("days_unseen"),
         "price",
     )
+
+
+def unit_price_outliers(state: DataFrame, threshold: float = 3.0) -> DataFrame:
+    """Current listings whose unit price is far from their district's typical one.
+
+    Robust z-score per (city, district): (unit_price - median) / (1.4826 x MAD),
+    MAD being the median absolute deviation from the median. Listings with
+    |z| above ``threshold`` are returned (a MAD of 0 flags nothing). Both
+    medians are exact and computed without gathering a district in one task.
+    """
+    keys = ["city", "district"]
+    rows = state.where(F.col("city").isNotNull() & F.col("district").isNotNull() & F.col("unit_price").isNotNull())
+    med = exact_quantiles(rows, keys, "unit_price", {"median_unit_price": 0.5}).drop("_n_values")
+    dev = rows.join(med, keys).withColumn("_absdev", F.abs(F.col("unit_price") - F.col("median_unit_price")))
+    mad = exact_quantiles(dev, keys, "_absdev", {"mad": 0.5}).drop("_n_values")
+    scored = dev.join(mad, keys).withColumn(
+        "robust_z", F.when(F.col("mad") > 0, (F.col("unit_price") - F.col("median_unit_price")) / (F.lit(1.4826) * F.col("mad")))
+    )
+    return scored.where(F.abs(F.col("robust_z")) > threshold).select(
+        *LISTING_KEY, "city", "district", "unit_price", "median_unit_price", "mad", "robust_z"
+    )

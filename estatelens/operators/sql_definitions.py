@@ -397,6 +397,19 @@ SELECT k, 'mock_data' AS source, 'MOCK' || CAST(10000 + k AS VARCHAR) AS externa
 FROM b
 """
 
+UNIT_PRICE_OUTLIERS = f"""
+WITH {_CURRENT_CTE},
+r AS (SELECT * FROM cur WHERE city IS NOT NULL AND district IS NOT NULL AND unit_price IS NOT NULL),
+m AS (SELECT city, district, quantile_cont(unit_price, 0.5) AS median_unit_price FROM r GROUP BY ALL),
+d AS (SELECT r.*, m.median_unit_price, abs(r.unit_price - m.median_unit_price) AS absdev
+      FROM r JOIN m USING (city, district)),
+a AS (SELECT city, district, quantile_cont(absdev, 0.5) AS mad FROM d GROUP BY ALL),
+z AS (SELECT d.*, a.mad, CASE WHEN a.mad > 0 THEN (d.unit_price - d.median_unit_price) / (1.4826 * a.mad) END
+             AS robust_z FROM d JOIN a USING (city, district))
+SELECT source, external_id, city, district, unit_price, median_unit_price, mad, robust_z FROM z
+WHERE abs(robust_z) > 3
+"""
+
 QUALITY_REPORT = f"""
 WITH d AS (SELECT * FROM listing_records QUALIFY row_number() OVER (PARTITION BY record_id ORDER BY batch_id) = 1),
 c AS (SELECT d.source, d.price AS stored_price, d.property_area_sqm AS size, {_blank('d.price_per_sqm')} AS ppsqm,
@@ -511,4 +524,5 @@ ALL = {
     "validate_requests": VALIDATE_REQUESTS,
     "select_index_pages": SELECT_INDEX_PAGES,
     "generate_synthetic_listings": GENERATE_SYNTHETIC_LISTINGS,
+    "unit_price_outliers": UNIT_PRICE_OUTLIERS,
 }
