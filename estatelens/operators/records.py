@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from estatelens.config import FOLDED_FIELDS
+from estatelens.functions.ordering import with_prior_max
 from estatelens.functions.prices import price_from_text
 from estatelens.functions.text import WS, blank_to_null, canonical_city, first_int, fold_greek, strip_ws
 from estatelens.functions.timeutil import hours_between
@@ -164,24 +165,13 @@ def late_arrivals(records: DataFrame) -> DataFrame:
 
     A record is out of order when an earlier arrival (by ingested_at, then
     record_id) was scraped later. The running maximum of scraped_date over
-    the arrival order is computed per arrival hour and carried across hours
-    through a small per-hour summary, so no single task sees the whole table.
+    the arrival order is computed per arrival minute and carried across
+    minutes through a small per-minute summary, so no single task sees the
+    whole table.
     """
-    recs = distinct_records(records).select(
-        "record_id", "ingested_at", "scraped_date",
-        F.date_trunc("hour", "ingested_at").alias("_hour"),
-    )
-    hours = recs.groupBy("_hour").agg(F.max("scraped_date").alias("_hour_max"))
-    before = Window.orderBy("_hour").rowsBetween(Window.unboundedPreceding, -1)
-    carry = hours.select("_hour", F.max("_hour_max").over(before).alias("_carry_max"))
-    arrival = Window.partitionBy("_hour").orderBy("ingested_at", "record_id").rowsBetween(
-        Window.unboundedPreceding, -1
-    )
-    flagged = (
-        recs.withColumn("_run_max", F.max("scraped_date").over(arrival))
-        .join(carry, "_hour", "left")
-        .withColumn("_prior_max", F.greatest("_run_max", "_carry_max"))
-        .withColumn("_lag_h", hours_between(F.col("scraped_date"), F.col("ingested_at")))
+    recs = distinct_records(records).select("record_id", "ingested_at", "scraped_date")
+    flagged = with_prior_max(recs, "scraped_date", "_prior_max").withColumn(
+        "_lag_h", hours_between(F.col("scraped_date"), F.col("ingested_at"))
     )
     return flagged.groupBy(F.to_date("ingested_at").alias("day")).agg(
         F.count(F.lit(1)).alias("n"),
