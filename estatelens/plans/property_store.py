@@ -54,14 +54,39 @@ def load_records(spark: SparkSession, store: str, records: DataFrame, seq: int)
     props = part if prev_props is None else merge_state(prev_props, part)
     props.write.mode("overwrite").parquet(f"{store}/properties/v={seq}")
 
-    # Late records can fall between earlier ones, so changes are recomputed for
-    # every listing the load touched, from all of that listing's records.
-    touched = clean_added.select(*LISTING_KEY).distinct()
+    # A late record can fall between earlier ones. Per listing, changes before
+    # its earliest new priced record still stand; from there on they are
+    # recomputed from the ledger's later priced records plus the one priced
+    # record just before that point, so a load never re-windows a listing's
+    # whole history.
+    order = ["scraped_date", "record_id"]
+    starts = clean_added.where(F.col("price").isNotNull()).groupBy(*LISTING_KEY).agg(
+        F.min(F.struct(*order)).alias("_start")
+    )
     all_records = spark.read.schema(ledger_ddl).parquet(f"{store}/records").where(F.col("seq") <= seq)
-    touched_clean = clean_records(all_records.join(touched, LISTING_KEY, "left_semi"))
-    fresh = price_changes(touched_clean)
+    priced = (
+        clean_records(all_records.join(starts.select(*LISTING_KEY), LISTING_KEY, "left_semi"))
+        .where(F.col("price").isNotNull())
+        .select(*LISTING_KEY, *order, "price")
+        .join(starts, LISTING_KEY)
+    )
+    before_start = (F.col("scraped_date") < F.col("_start.scraped_date")) | (
+        (F.col("scraped_date") == F.col("_start.scraped_date")) & (F.col("record_id") < F.col("_start.record_id"))
+    )
+    anchors = priced.where(before_start).groupBy(*LISTING_KEY).agg(
+        F.max_by(F.struct(*order, "price"), F.struct(*order)).alias("_a")
+    ).select(*LISTING_KEY, "_a.*")
+    fresh = price_changes(priced.where(~before_start).drop("_start").unionByName(anchors))
     prev_hist = _read(spark, f"{store}/history/v={seq - 1}", HISTORY_DDL) if seq > 1 else None
-    hist = fresh if prev_hist is None else prev_hist.join(touched, LISTING_KEY, "left_anti").unionByName(fresh)
+    if prev_hist is None:
+        hist = fresh
+    else:
+        kept = prev_hist.join(starts, LISTING_KEY, "left").where(
+            F.col("_start").isNull()
+            | (F.col("changed_at") < F.col("_start.scraped_date"))
+            | ((F.col("changed_at") == F.col("_start.scraped_date")) & (F.col("record_id") < F.col("_start.record_id")))
+        ).drop("_start")
+        hist = kept.unionByName(fresh)
     hist.write.mode("overwrite").parquet(f"{store}/history/v={seq}")
 
     log = spark.createDataFrame([(seq,)], "seq bigint").select(
