@@ -412,3 +412,8 @@ def refresh_property_store(spark: SparkSession, folder: str) -> DataFrame:
 def unit_price_outliers(spark: SparkSession, folder: str) -> DataFrame:
     """Current listings priced far above or below their district per square metre."""
     return market.unit_price_outliers(_state(spark, folder))
+
+
+def listing_price_index(spark: SparkSession, folder: str) -> DataFrame:
+    """Monthly repeat-sightings price index per city (base 100)."""
+    return market.price_index(_clean(spark, folder))

@@ -246,3 +246,40 @@ def unit_price_outliers(state: DataFrame, threshold: float = 3.0) -> DataFrame:
     return scored.where(F.abs(F.col("robust_z")) > threshold).select(
         *LISTING_KEY, "city", "district", "unit_price", "median_unit_price", "mad", "robust_z"
     )
+
+
+def price_index(clean: DataFrame, base: float = 100.0) -> DataFrame:
+    """Monthly repeat-sightings price index per city.
+
+    A listing's price in a month is its last priced record of that month, by
+    (scraped_date, record_id). Each listing priced in two consecutive
+    calendar months gives one pair, counted under the later month's city.
+    A city's monthly change is the mean log price ratio of its pairs, and the
+    index chains those changes from ``base`` in the month before the city's
+    first pair month. Comparing a listing with itself holds location, size
+    and type fixed, so the index follows price moves rather than changes in
+    the mix of what is on offer.
+
+    The month prices are one partial aggregate per (listing, month), so a
+    listing with very many records does not form one large group; the pair
+    join is on that aggregate, and the chaining window only sees one row per
+    (city, month).
+    """
+    monthly = (
+        clean.where(F.col("price").isNotNull())
+        .withColumn("month", month_start(F.col("scraped_date")))
+        .groupBy(*LISTING_KEY, "month")
+        .agg(F.max_by(F.struct("price", "city"), F.struct("scraped_date", "record_id")).alias("_last"))
+        .select(*LISTING_KEY, "month", "_last.price", "_last.city")
+    )
+    earlier = monthly.select(*LISTING_KEY, F.add_months("month", 1).alias("month"), F.col("price").alias("_prev"))
+    pairs = monthly.where(F.col("city").isNotNull()).join(earlier, [*LISTING_KEY, "month"])
+    per_month = pairs.groupBy("city", "month").agg(
+        F.count(F.lit(1)).alias("n_pairs"),
+        F.avg(F.log(F.col("price") / F.col("_prev"))).alias("mean_log_change"),
+    )
+    chain = Window.partitionBy("city").orderBy("month").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return per_month.select(
+        "city", "month", "n_pairs", "mean_log_change",
+        (F.lit(base) * F.exp(F.sum("mean_log_change").over(chain))).alias("index_value"),
+    )

@@ -491,6 +491,22 @@ p AS (
 SELECT * FROM p
 """
 
+LISTING_PRICE_INDEX = f"""
+WITH clean AS ({_CLEAN_SELECT}),
+m AS (SELECT source, external_id, month, price, city FROM (
+        SELECT *, CAST(date_trunc('month', scraped_date) AS DATE) AS month FROM clean WHERE price IS NOT NULL)
+      QUALIFY row_number() OVER (PARTITION BY source, external_id, month ORDER BY scraped_date DESC, record_id DESC) = 1),
+p AS (SELECT m.city, m.month, ln(m.price / q.price) AS lr
+      FROM m JOIN m q ON q.source = m.source AND q.external_id = m.external_id
+                     AND CAST(q.month + INTERVAL 1 MONTH AS DATE) = m.month
+      WHERE m.city IS NOT NULL),
+g AS (SELECT city, month, count(*) AS n_pairs, avg(lr) AS mean_log_change FROM p GROUP BY ALL)
+SELECT city, month, n_pairs, mean_log_change,
+       100 * exp(sum(mean_log_change) OVER (PARTITION BY city ORDER BY month
+                                           ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)) AS index_value
+FROM g
+"""
+
 ALL = {
     "clean_listings": CLEAN_LISTINGS,
     "current_listings": CURRENT_LISTINGS,
@@ -525,4 +541,5 @@ ALL = {
     "select_index_pages": SELECT_INDEX_PAGES,
     "generate_synthetic_listings": GENERATE_SYNTHETIC_LISTINGS,
     "unit_price_outliers": UNIT_PRICE_OUTLIERS,
+    "listing_price_index": LISTING_PRICE_INDEX,
 }
