@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,19 +14,28 @@ def shared_dir(spark: SparkSession) -> str:
 
     Taken from ``spark.checkpoint.dir`` (or a checkpoint folder set on the
     context). Jobs that write tables or stream checkpoints put them under it,
-    so every executor sees them and a lost executor loses nothing.
+    so every executor sees them and a lost executor loses nothing. A session
+    that runs in one process and names no folder gets a temporary one.
     """
     sc = spark.sparkContext
-    folder = sc.getConf().get("spark.checkpoint.dir", None)
-    if not folder:
-        folder = sc.getCheckpointDir()
+    folder = sc.getConf().get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
+    if not folder and sc.master.split("[")[0] == "local":
+        folder = tempfile.mkdtemp(prefix="estatelens-")
     if not folder:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; point it at a folder shared by the cluster"
         )
+    if not sc.getCheckpointDir():
+        sc.setCheckpointDir(folder)
     return folder.rstrip("/")
 
 
+def stored(df: DataFrame) -> DataFrame:
+    """``df`` computed once and read back from the shared checkpoint folder."""
+    shared_dir(df.sparkSession)
+    return df.checkpoint()
+
+
 def new_output_dir(spark: SparkSession, job: str) -> str:
     """A fresh folder for one run of ``job`` under the shared folder."""
     return f"{shared_dir(spark)}/estatelens/{job}/{uuid.uuid4().hex}"
