@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from estatelens.llm.codepoints import WHITE, classes, in_portions, joined
 
 #: Slices whose ids are remembered in one Python worker; past it, the cache starts anew.
-CACHED_SLICES = 600_000
+CACHED_SLICES = 400_000
 #: Contractions that stand alone when a slice starts at their apostrophe.
 SHORT_ENDINGS = ["s", "t", "m", "d"]
 LONG_ENDINGS = ["re", "ve", "ll"]
@@ -129,25 +129,22 @@ class ByteBpe:
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """The ids of each text, packed as little-endian unsigned 32-bit integers."""
-        out: list[bytes] = []
-        for begin, end in in_portions(texts):
-            whole, codes, bounds = joined(texts[begin:end])
-            first = np.zeros(len(codes), bool)
-            first[bounds[:-1][np.diff(bounds) > 0]] = True
-            at = np.flatnonzero(slice_starts(codes, first))
-            split = np.searchsorted(at, bounds).tolist()
-            at = at.tolist()
-            pieces = list(map(self.slices.__getitem__, map(whole.__getitem__, map(slice, at, [*at[1:], len(whole)]))))
-            out += [b"".join(pieces[a:b]) for a, b in zip(split, split[1:])]
-        return out
+        whole, codes, bounds = joined(texts)
+        first = np.zeros(len(codes), bool)
+        first[bounds[:-1][np.diff(bounds) > 0]] = True
+        at = np.flatnonzero(slice_starts(codes, first))
+        split = np.searchsorted(at, bounds).tolist()
+        at = at.tolist()
+        pieces = list(map(self.slices.__getitem__, map(whole.__getitem__, map(slice, at, [*at[1:], len(whole)]))))
+        return [b"".join(pieces[a:b]) for a, b in zip(split, split[1:])]
 
     def ends(self, ids: bytes) -> bytes:
-        """Where each id's bytes end in the text, packed as little-endian unsigned 64-bit integers."""
-        return np.cumsum(self.sizes[np.frombuffer(ids, "<u4")]).astype("<u8").tobytes()
+        """Where each id's bytes end in the text, packed as little-endian unsigned 32-bit integers."""
+        return np.cumsum(self.sizes[np.frombuffer(ids, "<u4")]).astype("<u4").tobytes()
 
     def decode(self, ids: bytes, ends: bytes) -> bytes:
         """The bytes of the text: every id's token is copied to its offset."""
-        tokens, stops = np.frombuffer(ids, "<u4"), np.frombuffer(ends, "<u8").astype(np.int64)
+        tokens, stops = np.frombuffer(ids, "<u4"), np.frombuffer(ends, "<u4").astype(np.int64)
         if not len(tokens):
             return b""
         sizes = self.sizes[tokens]
@@ -178,14 +175,16 @@ def loaded(path: str) -> ByteBpe:
 
 
 def encode(text: str | Column, ranks_path: str) -> Column:
-    """struct<ids, ends>: packed 32-bit ids of a text column and packed 64-bit byte offsets where they end."""
+    """struct<ids, ends>: packed 32-bit ids of a text column and packed 32-bit byte offsets where they end."""
 
     @F.pandas_udf("ids binary, ends binary")
     def encoded(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         bpe = loaded(ranks_path)
-        for texts in batches:
-            ids = bpe.encode(texts.fillna("").tolist())
-            yield pd.DataFrame({"ids": ids, "ends": [bpe.ends(i) for i in ids]})
+        for batch in batches:
+            texts = batch.fillna("").tolist()
+            for a, b in in_portions(texts):
+                ids = bpe.encode(texts[a:b])
+                yield pd.DataFrame({"ids": ids, "ends": [bpe.ends(i) for i in ids]})
 
     return encoded(text)
 
