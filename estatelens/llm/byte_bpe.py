@@ -13,6 +13,7 @@ Null texts are read as empty, and empty texts have no ids. Very long texts are e
 from __future__ import annotations
 
 import base64
+import hashlib
 import heapq
 from collections.abc import Iterator
 from functools import cache
@@ -199,3 +200,24 @@ def decode(ids: str | Column, ends: str | Column, ranks_path: str) -> Column:
             yield pd.Series([bpe.decode(i, e) for i, e in zip(tokens, stops)], dtype=object)
 
     return decoded(ids, ends)
+
+
+def round_trip(text: str | Column, ranks_path: str) -> Column:
+    """struct<n_tokens, ids_sha256, decoded_sha256>: digests of a text column's packed ids and of the bytes they decode to.
+
+    Encoding and decoding meet in one pass, so that the ids never leave the task.
+    """
+
+    @F.pandas_udf("n_tokens long, ids_sha256 string, decoded_sha256 string")
+    def checked(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+        bpe = loaded(ranks_path)
+        for batch in batches:
+            texts = batch.fillna("").tolist()
+            for a, b in in_portions(texts):
+                rows = [
+                    (len(ids) // 4, hashlib.sha256(ids).hexdigest(), hashlib.sha256(bpe.decode(ids, bpe.ends(ids))).hexdigest())
+                    for ids in bpe.encode(texts[a:b])
+                ]
+                yield pd.DataFrame(rows, columns=["n_tokens", "ids_sha256", "decoded_sha256"])
+
+    return checked(text)

@@ -72,13 +72,8 @@ def document_tokens(spark: SparkSession, folder: str) -> DataFrame:
 def encoded_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Digests of every document's ids and of the bytes that they decode to."""
     ranks = vocabulary("byte_bpe_multi_50k.tiktoken")
-    encoded = read_table(spark, folder, "documents").select("doc_id", byte_bpe.encode("text", ranks).alias("tokens"))
-    return encoded.select(
-        "doc_id",
-        (F.octet_length("tokens.ids") / 4).cast("long").alias("n_tokens"),
-        F.sha2("tokens.ids", 256).alias("ids_sha256"),
-        F.sha2(byte_bpe.decode("tokens.ids", "tokens.ends", ranks), 256).alias("decoded_sha256"),
-    )
+    digests = byte_bpe.round_trip("text", ranks).alias("digests")
+    return read_table(spark, folder, "documents").select("doc_id", digests).select("doc_id", "digests.*")
 
 
 def labelled_sample(docs: DataFrame, labels: DataFrame, mark: str, rows: int) -> DataFrame:
