@@ -213,7 +213,8 @@ def group_documents(docs: DataFrame, least_similarity: float = 0.8) -> DataFrame
     """doc_id, component_id (the smallest id of its group) and kept, for every document with an id."""
     rarity = document_frequencies(docs)
     signed = stored(signatures(docs, rarity))
-    contents = signed.groupBy("content").agg(F.min("doc_id").alias("first_id"))
+    # stored, so that both sides of the joins below are shuffled anew and a content with very many copies can be split
+    contents = stored(signed.groupBy("content").agg(F.min("doc_id").alias("first_id")))
     first = signed.join(contents.select(F.col("first_id").alias("doc_id"), "content"), ["doc_id", "content"]).dropDuplicates(["doc_id"])
     pairs = stored(candidate_pairs(stored(first.select("doc_id", "bands", "sketch"))))
     texts = docs.select(F.col("doc_id").cast("long"), "text")
