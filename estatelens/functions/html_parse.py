@@ -44,6 +44,13 @@ class _TreeBuilder(HTMLParser):
         self.stack = [self.root]
         self.elements: list[Element] = []
 
+    def parse_marked_section(self, i, report=1):
+        """Sections of unknown kinds, such as ``<![name[...]]>``, are comments."""
+        try:
+            return super().parse_marked_section(i, report)
+        except AssertionError:
+            return self.parse_bogus_comment(i)
+
     def handle_starttag(self, tag, attrs):
         attr = {}
         for k, v in attrs:

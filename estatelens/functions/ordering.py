@@ -10,13 +10,15 @@ def with_prior_max(df: DataFrame, value: str = "scraped_date", out: str = "_prio
                    order: tuple = ("ingested_at", "record_id"), bucket: str = "minute") -> DataFrame:
     """Add, per row, the greatest ``value`` among rows earlier in ``order``.
 
-    Rows are cut into arrival buckets (``date_trunc(bucket, order[0])``): a
+    Rows are cut into arrival buckets (the minute or hour of ``order[0]``, as
+    written, so the session time zone has no say): a
     running max inside each bucket, plus a carry of the maxima of all earlier
     buckets from a one-row-per-bucket summary. ``carried`` is a maximum from
     rows before ``df`` altogether (for example earlier micro-batches).
     """
     first = order[0]
-    df = df.withColumn("_bucket", F.date_trunc(bucket, first))
+    digits = {"hour": 13, "minute": 16}[bucket]  # of yyyy-MM-dd HH:mm:ss
+    df = df.withColumn("_bucket", F.substring(F.col(first).cast("timestamp_ntz").cast("string"), 1, digits))
     buckets = df.groupBy("_bucket").agg(F.max(value).alias("_bmax"))
     before = Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
     carry = buckets.select("_bucket", F.max("_bmax").over(before).alias("_carry"))

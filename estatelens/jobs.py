@@ -309,7 +309,7 @@ def fair_value_model(spark: SparkSession, folder: str) -> DataFrame:
     """Fit the tree-ensemble fair-value model, save it, and predict every current listing."""
     rows = valuation.model_rows(_state(spark, folder))
     model = valuation.fit_fair_value(rows)
-    model.write().overwrite().save(new_output_dir(spark, "fair_value_model") + "/model")
+    valuation.save_fair_value(spark, model)
     scored = valuation.predict_fair_value(model, rows.where(F.col("city").isNotNull()))
     return scored.select("source", "external_id", "price", "predicted_price")
 
@@ -386,7 +386,7 @@ def ingest_log(spark: SparkSession, folder: str) -> DataFrame:
 
     r = _replay(spark, folder)
     out = new_output_dir(spark, "ingest_log")
-    r.listings().select("run_id").write.parquet(out + "/listings_runs")
+    r.capped.select("run_id").write.parquet(out + "/listings_runs")  # one listing per kept card; no detail page is parsed
     log = build_log(r.requests, r.captures.drop("html"), spark.read.parquet(out + "/listings_runs"))
     log.write.parquet(out + "/scraping_log")
     return spark.read.parquet(out + "/scraping_log")
@@ -395,18 +395,12 @@ def ingest_log(spark: SparkSession, folder: str) -> DataFrame:
 def refresh_property_store(spark: SparkSession, folder: str) -> DataFrame:
     """Load all listing records into a fresh property store in three arrival-ordered loads.
 
-    The last load is applied twice, as a rerun after a stop would, to show
-    that a repeated load changes nothing. Returns the final properties table.
+    Returns the final properties table.
     """
     from estatelens.plans import property_store
 
     store = new_output_dir(spark, "refresh_property_store")
-    recs = _records(spark, folder)
-    property_store.refresh_in_loads(spark, store, recs, 3)
-    cuts = property_store.arrival_cuts(recs, 3)
-    last = recs.where(F.unix_micros(F.col("ingested_at").cast("timestamp")) > F.lit(cuts[-1]))
-    property_store.load_records(spark, store, last, 3)
-    return property_store.properties(spark, store, 3)
+    return property_store.refresh_in_loads(spark, store, _records(spark, folder), 3)
 
 
 def unit_price_outliers(spark: SparkSession, folder: str) -> DataFrame:

@@ -153,7 +153,7 @@ def listing_identity(href, profile: SiteProfile = DEFAULT_PROFILE) -> tuple:
     marker = profile.listing_link_marker.replace("/", r"\/")
     after_marker = F.nullif(F.regexp_extract(href, rf"^.*?{marker}([0-9]*)", 1), F.lit(""))
     path = F.regexp_replace(href, r"\?.*$", "")
-    last_segment = F.nullif(F.regexp_extract(path, r"/([0-9]+)/?$", 1), F.lit(""))
+    last_segment = F.nullif(F.regexp_extract(path, r"/([0-9]+)/*$", 1), F.lit(""))
     external_id = F.coalesce(after_marker, last_segment, href)
     url = F.concat(F.lit(profile.base_url), href)
     return external_id, url

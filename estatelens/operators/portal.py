@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from estatelens.config import PORTAL_TOWN_SPELLINGS
 from estatelens.functions.prices import price_from_text
 from estatelens.functions.stats import exact_quantiles
-from estatelens.functions.text import canonical_city
+from estatelens.functions.text import canonical_city, strip_ws
 
 
 def portal_current_ads(portal: DataFrame) -> DataFrame:
@@ -44,7 +44,7 @@ def portal_as_listings(portal: DataFrame, source_name: str = "portal") -> DataFr
         F.col("ad_code").alias("external_id"),
         F.col("captured_at").alias("scraped_date"),
         price_from_text(F.col("asking_price")).alias("price"),
-        canonical_city(F.col("town"), PORTAL_TOWN_SPELLINGS).alias("city"),
+        F.coalesce(canonical_city(F.col("town"), PORTAL_TOWN_SPELLINGS), strip_ws(F.col("town"))).alias("city"),
         F.col("category").alias("property_type"),
         F.col("rooms").alias("bedrooms"),
         F.col("baths").alias("bathrooms"),

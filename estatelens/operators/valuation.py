@@ -4,16 +4,16 @@ from __future__ import annotations
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import CountVectorizer, StandardScaler, StringIndexer, VectorAssembler
+from pyspark.ml.feature import CountVectorizer, SQLTransformer, StandardScaler, StringIndexer, TargetEncoder, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import GBTRegressor, RandomForestRegressor
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from estatelens.functions.stats import exact_quantiles
 from estatelens.functions.text import canonical_city, strip_ws
 from estatelens.operators.records import LISTING_KEY
-from estatelens.session import materialize
+from estatelens.session import materialize, new_output_dir, shared_dir
 
 UNDERVALUED_ABOVE = 1.1
 OVERVALUED_BELOW = 0.9
@@ -53,60 +53,19 @@ def value_scores(predictions: DataFrame) -> DataFrame:
     )
 
 
-CANDIDATE_DDL = (
-    "source string, external_id string, price double, value_score double, city string, bedrooms int, _type string"
-)
-
-
-def _price_frontier(k: int):
-    """Listings that are among the ``k`` best of all listings no dearer than themselves.
-
-    Rows are walked by price (best first within a price), keeping the ``k``
-    best rank keys seen so far; a listing outside them is beaten by ``k``
-    cheaper-or-equal, better-scored listings and can never make any budget's
-    top ``k``.
-    """
-    import bisect
-
-    import pandas as pd
-
-    def frontier(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values(["price", "value_score", "source", "external_id"],
-                              ascending=[True, False, True, True], kind="mergesort")
-        best: list = []
-        keep = []
-        for score, price, src, ext in zip(pdf["value_score"], pdf["price"], pdf["source"], pdf["external_id"]):
-            key = (-score, price, src, ext)
-            if len(best) < k or key < best[-1]:
-                keep.append(True)
-                bisect.insort(best, key)
-                if len(best) > k:
-                    best.pop()
-            else:
-                keep.append(False)
-        return pdf[keep]
-
-    return frontier
-
-
-def best_value_candidates(listings: DataFrame, k: int = 10, slices: int = 16) -> DataFrame:
+def best_value_candidates(listings: DataFrame, budgets, k: int = 10) -> DataFrame:
     """Listings that can be in some search's top ``k``, per (city, type, bedrooms).
 
-    Every listing that fits a search shares city, type and bedrooms with the
-    listings of its group, so a listing beaten by ``k`` cheaper-or-equal,
-    better-scored listings of its group is never selected. Groups are first
-    cut into hash slices so a large group is pruned in parallel (pruning
-    against a subset keeps a superset), then each group's survivors are
-    pruned again together.
+    ``budgets`` is an array column of all searches' price limits. They cut the
+    prices into intervals that a search takes whole or not at all, so a listing
+    in its top ``k`` is also among the ``k`` best of its own interval.
     """
-    cols = [c.split(" ")[0] for c in CANDIDATE_DDL.split(", ")]
-    group = ["city", "_type", "bedrooms"]
-    frontier = _price_frontier(k)
-    first = listings.select(*cols).withColumn("_slice", F.pmod(F.xxhash64(*LISTING_KEY), F.lit(slices)))
-    local = first.groupBy(*group, "_slice").applyInPandas(
-        lambda pdf: frontier(pdf).drop(columns=["_slice"]), CANDIDATE_DDL
+    interval = F.size(F.filter("_budgets", lambda limit: limit < F.col("price")))
+    w = Window.partitionBy("city", "_type", "bedrooms", "_interval").orderBy(
+        F.col("value_score").desc(), F.col("price").asc(), F.col("source").asc(), F.col("external_id").asc()
     )
-    return local.groupBy(*group).applyInPandas(frontier, CANDIDATE_DDL)
+    ranked = listings.withColumn("_budgets", budgets).withColumn("_interval", interval).withColumn("_place", F.row_number().over(w))
+    return ranked.where(F.col("_place") <= k).drop("_budgets", "_interval", "_place")
 
 
 def best_value(scored: DataFrame, current: DataFrame, searches: DataFrame, k: int = 10) -> DataFrame:
@@ -126,7 +85,8 @@ def best_value(scored: DataFrame, current: DataFrame, searches: DataFrame, k: in
         current.select(*LISTING_KEY, "city", "bedrooms", F.lower(strip_ws(F.col("property_type"))).alias("_type")),
         LISTING_KEY,
     ).where(F.col("city").isNotNull())
-    candidates = best_value_candidates(listings, k)
+    budgets = searches.select(F.coalesce(F.collect_set("max_price"), F.array().cast("array<double>"))).scalar()
+    candidates = best_value_candidates(listings, budgets, k)
     s = searches.select(
         "search_id", canonical_city(F.col("city")).alias("_scity"), "max_price", "min_bedrooms",
         F.lower(strip_ws(F.col("property_type"))).alias("_stype"),
@@ -170,13 +130,21 @@ def fold_of(n_folds: int):
 
 
 def fair_value_pipeline(estimator: str = "rf", seed: int = 7) -> Pipeline:
-    """Index categories, count amenities, assemble, then a tree ensemble on log price."""
+    """Encode categories by their mean log price, count amenities, assemble, then a tree ensemble on log price.
+
+    A category becomes one number however many values it has; values that the
+    training rows lack get the overall mean.
+    """
     stages = [
         StringIndexer(inputCols=[f"_{c}" for c in CATEGORICAL], outputCols=[f"_{c}_ix" for c in CATEGORICAL],
                       handleInvalid="keep"),
+        TargetEncoder(inputCols=[f"_{c}_ix" for c in CATEGORICAL], outputCols=[f"_{c}_mean" for c in CATEGORICAL],
+                      labelCol="_label", targetType="continuous", smoothing=5.0, handleInvalid="keep"),
+        # the sums are plain numbers, without the categories that the encoder's columns still name
+        SQLTransformer(statement="SELECT *, " + ", ".join(f"_{c}_mean + 0 AS _{c}_level" for c in CATEGORICAL) + " FROM __THIS__"),
         CountVectorizer(inputCol="_amenities", outputCol="_amen_vec", minDF=1.0),
         VectorAssembler(
-            inputCols=[f"_{c}_ix" for c in CATEGORICAL] + [f"_{c}" for c in NUMERIC] + ["_amen_vec"],
+            inputCols=[f"_{c}_level" for c in CATEGORICAL] + [f"_{c}" for c in NUMERIC] + ["_amen_vec"],
             outputCol="_features", handleInvalid="keep",
         ),
     ]
@@ -201,6 +169,21 @@ def fit_fair_value(train: DataFrame, estimator: str = "rf", store: bool = True)
     return fair_value_pipeline(estimator).fit(rows)
 
 
+def save_fair_value(spark: SparkSession, model: PipelineModel) -> str:
+    """Save a fitted model in a new folder, list it for ``latest_fair_value`` and return its path."""
+    path = new_output_dir(spark, "fair_value_model") + "/model"
+    model.write().save(path)
+    listed = spark.range(1).select(F.lit(path).alias("path"), F.current_timestamp().alias("saved_at"))
+    listed.write.mode("append").parquet(f"{shared_dir(spark)}/estatelens/fair_value_models")
+    return path
+
+
+def latest_fair_value(spark: SparkSession) -> PipelineModel:
+    """The fair-value model saved last, for scoring jobs."""
+    listed = spark.read.parquet(f"{shared_dir(spark)}/estatelens/fair_value_models")
+    return PipelineModel.load(listed.agg(F.max_by("path", "saved_at")).first()[0])
+
+
 def predict_fair_value(model: PipelineModel, rows: DataFrame) -> DataFrame:
     out = model.transform(rows)
     return out.withColumn("predicted_price", F.exp(F.col("_pred")))
@@ -278,6 +261,8 @@ def market_segments(current: DataFrame, k: int = 5, seed: int = 11, max_rounds:
         centers = moved
         if shift < 1e-12:
             break
+    else:
+        raise RuntimeError(f"segments still changed after {max_rounds} rounds; raise max_rounds")
     assign = z.withColumn("segment", _nearest(centers))
     cent = F.array(*[F.array(*[F.lit(v) for v in c]) for c in centers])
     own = F.element_at(cent, F.col("segment") + 1)

@@ -10,7 +10,8 @@ Layout under the store folder (all Parquet)::
 Load N only reads versions N-1 and the ledger of loads before N, and it
 overwrites only its own folders. Rerunning a load that stopped midway, or
 loading the same records again, therefore gives the same tables; a record id
-already in the ledger is skipped.
+already in the ledger is skipped. A load refuses to run while the one before it
+is unfinished, since it would build on missing tables.
 """
 
 from __future__ import annotations
@@ -37,7 +38,12 @@ def _read(spark: SparkSession, path: str, ddl: str) -> DataFrame | None:
 
 
 def load_records(spark: SparkSession, store: str, records: DataFrame, seq: int) -> DataFrame:
-    """Apply load ``seq`` (1, 2, ...) of ``records`` to the store; returns its log row."""
+    """Apply load ``seq`` (1, 2, ...) of ``records`` to the store; returns its log row.
+
+    Raises a RuntimeError if load ``seq - 1`` has no log row yet: repeat it first.
+    """
+    if seq > 1 and _read(spark, f"{store}/log/seq={seq - 1}", LOG_DDL) is None:
+        raise RuntimeError(f"load {seq - 1} is not finished; repeat it before load {seq}")
     ledger_ddl = f"{SCHEMAS['listing_records']}, seq bigint"
     ledger = _read(spark, f"{store}/records", ledger_ddl)
     raw = records.select(*[c.split(" ")[0] for c in SCHEMAS["listing_records"].split(", ")]).dropDuplicates(["record_id"])

@@ -101,8 +101,10 @@ def test_best_value_pruning_keeps_every_answer(spark):
         price = float(rnd.choice([100, 120, 150, 150, 200, 260]))
         rows.append(("s", str(i), price, rnd.choice([0.8, 1.0, 1.0, 1.2, 1.5]), rnd.choice(["A", "B"]),
                      rnd.choice([1, 2, 3, None]), rnd.choice(["flat", "villa", None])))
-    listings = spark.createDataFrame(rows, valuation.CANDIDATE_DDL)
-    kept = valuation.best_value_candidates(listings, k=3, slices=4).collect()
+    ddl = "source string, external_id string, price double, value_score double, city string, bedrooms int, _type string"
+    listings = spark.createDataFrame(rows, ddl)
+    budgets = F.array(*[F.lit(float(b)) for b in [100, 130, 150, 199, 1000]])
+    kept = valuation.best_value_candidates(listings, budgets, k=3).collect()
     all_rows = listings.collect()
 
     def top(rows_, city, budget, beds, typ):
