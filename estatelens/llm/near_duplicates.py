@@ -167,7 +167,7 @@ def candidate_pairs(signed: DataFrame) -> DataFrame:
     met = signed.select("doc_id", F.explode("bands").alias("band"))
     leaders = met.groupBy("band").agg(F.min("doc_id").alias("leader"), F.count("*").alias("n")).filter("n > 1")
     members = stored(met.join(leaders.select("band", "leader"), "band").select("leader", "doc_id").distinct())
-    sizes = members.groupBy("leader").agg(F.count("*").alias("n"))
+    sizes = stored(members.groupBy("leader").agg(F.count("*").alias("n")))  # so that a leader whom very many meet can be split below
     pairs = members.join(sizes.filter("n = 2"), "leader").filter("doc_id != leader").select(F.col("doc_id").alias("a"), F.col("leader").alias("b"))
     last = (F.col("n") / PART_DOCS).cast("int")
     part = F.pmod(F.xxhash64("doc_id"), last + 1).cast("int")
