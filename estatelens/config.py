@@ -27,6 +27,10 @@ class SiteProfile:
     location_prefix: str = "Location:"
     default_city: str | None = "Nicosia"
     max_pages_default: int = 999
+    #: Take a link that starts with http:// or https:// as the address, without the base url before it.
+    keep_absolute_links: bool = False
+    #: Whole-number features whose thousands marks are honoured ('1.246 m²' is 1246, not 1).
+    grouped_digit_keys: tuple[str, ...] = ()
     extra: dict = field(default_factory=dict)
 
 

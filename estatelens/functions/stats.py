@@ -15,6 +15,7 @@ def exact_quantiles(
     probs: dict[str, float],
     extra_aggs: Sequence[Column] = (),
     pre_aggs: Sequence[Column] = (),
+    weight: str | None = None,
 ) -> DataFrame:
     """Exact quantiles with linear interpolation, per group of ``keys``.
 
@@ -27,13 +28,14 @@ def exact_quantiles(
     without values are absent. ``extra_aggs`` are computed over the per-value
     rows and may use the columns ``_c`` (row count of the value), ``value``
     and the columns made by ``pre_aggs``, which are aggregates over the input
-    rows of each (group, value).
+    rows of each (group, value). ``weight`` names a column that says how many
+    rows each input row stands for.
     """
     keys = list(keys)
     counts = (
         df.where(F.col(value).isNotNull())
         .groupBy(*keys, value)
-        .agg(F.count(F.lit(1)).alias("_c"), *pre_aggs)
+        .agg((F.sum(weight) if weight else F.count(F.lit(1))).alias("_c"), *pre_aggs)
     )
     ordered = Window.partitionBy(*keys).orderBy(value).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     whole = Window.partitionBy(*keys)

@@ -11,10 +11,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pyspark.sql import functions as F
 
+from estatelens.config import DEFAULT_PROFILE, SiteProfile
 from estatelens.functions.prices import price_from_text
-from estatelens.operators import crawl, details, market, portal, records, synthetic, valuation
+from estatelens.operators import comparisons, crawl, details, market, portal, records, synthetic, valuation
 from estatelens.plans import exports
-from estatelens.session import new_output_dir
+from estatelens.session import materialize, new_output_dir
 from estatelens.sources.tables import read_table
 
 
@@ -167,7 +168,7 @@ def source_price_comparison(spark: SparkSession, folder: str) -> DataFrame:
 # Crawl replay over captured pages
 
 
-def _replay(spark: SparkSession, folder: str) -> "CrawlReplay":
+def _replay(spark: SparkSession, folder: str, profile: SiteProfile = DEFAULT_PROFILE) -> "CrawlReplay":
     from estatelens.plans.crawl_replay import CrawlReplay
 
     return CrawlReplay(
@@ -175,6 +176,7 @@ def _replay(spark: SparkSession, folder: str) -> "CrawlReplay":
         captures=read_table(spark, folder, "page_captures"),
         slugs=read_table(spark, folder, "city_slugs"),
         labels=read_table(spark, folder, "feature_labels"),
+        profile=profile,
     )
 
 
@@ -317,15 +319,55 @@ def fair_value_model(spark: SparkSession, folder: str) -> DataFrame:
 def model_metrics(spark: SparkSession, folder: str) -> DataFrame:
     """Five-fold cross-validated MAE and R squared of the fair-value model."""
     rows = valuation.model_rows(_state(spark, folder))
-    return valuation.fold_metrics(valuation.out_of_fold_predictions(rows))
+    return valuation.fold_metrics(valuation.out_of_fold_predictions(rows)).drop("model")
+
+
+def _sized_model_rows(spark: SparkSession, folder: str) -> DataFrame:
+    return valuation.model_rows(_state(spark, folder)).where((F.col("price") > 0) & (F.col("_property_area_sqm") > 0))
+
+
+def select_price_model(spark: SparkSession, folder: str) -> DataFrame:
+    """Cross-validate random forest and gradient boosting; fit the better one on all rows and save it."""
+    rows = materialize(_sized_model_rows(spark, folder), "model_rows")
+    estimators = (valuation.RANDOM_FOREST, valuation.GRADIENT_BOOSTING)
+    metrics = materialize(valuation.fold_metrics(valuation.out_of_fold_predictions(rows, estimators=estimators)), "metrics")
+    chosen = valuation.choose_estimator(metrics)
+    valuation.save_fair_value(spark, valuation.fit_fair_value(rows, chosen, store=False))
+    return metrics.withColumn("chosen", F.col("model") == chosen)
+
+
+#: Listings seen before this time are known to the deployed fair-value model; later ones are priced by it.
+MODEL_CUTOFF = "2025-09-01"
+
+
+def _deployed_name(folder: str) -> str:
+    return f"{folder} before {MODEL_CUTOFF}"
+
+
+def _deploy_model(spark: SparkSession, folder: str) -> None:
+    valuation.save_fair_value(spark, valuation.fit_before(_clean(spark, folder), MODEL_CUTOFF), _deployed_name(folder))
+
+
+def score_new_listings(spark: SparkSession, folder: str) -> DataFrame:
+    """Deploy a model of the listings before the cutoff, then load it to price those that appeared later."""
+    _deploy_model(spark, folder)
+    model = valuation.latest_fair_value(spark, _deployed_name(folder))
+    return materialize(valuation.score_listings_since(model, _clean(spark, folder), MODEL_CUTOFF), "scored_listings")
+
+
+def monitor_price_model(spark: SparkSession, folder: str) -> DataFrame:
+    """Monthly error, bias and drift of the deployed model (deployed first if it is not yet)."""
+    model = valuation.latest_fair_value(spark, _deployed_name(folder))
+    if model is None:
+        _deploy_model(spark, folder)
+        model = valuation.latest_fair_value(spark, _deployed_name(folder))
+    return materialize(valuation.monitor_fair_value(model, _clean(spark, folder), MODEL_CUTOFF), "model_monitoring")
 
 
 def find_undervalued_listings(spark: SparkSession, folder: str) -> DataFrame:
     """Out-of-fold fair value, score and band per current listing; writes the scored table."""
     out_dir = new_output_dir(spark, "find_undervalued_listings")
-    rows = valuation.model_rows(_state(spark, folder)).where(
-        (F.col("price") > 0) & (F.col("_property_area_sqm") > 0)
-    )
+    rows = _sized_model_rows(spark, folder)
     oof = valuation.out_of_fold_predictions(rows)
     score = valuation.value_score(F.col("predicted_price"), F.col("price"))
     scored = oof.select(
@@ -380,6 +422,13 @@ def collect_listings(spark: SparkSession, folder: str) -> DataFrame:
     return table
 
 
+def build_listing_catalog(spark: SparkSession, folder: str) -> DataFrame:
+    """One current, corrected row per advertised home of the crawl archive; writes the catalog table."""
+    from estatelens.plans.crawl_replay import CORRECTED_PROFILE, listing_catalog
+
+    return materialize(listing_catalog(_replay(spark, folder, CORRECTED_PROFILE).listings()), "listing_catalog")
+
+
 def ingest_log(spark: SparkSession, folder: str) -> DataFrame:
     """Per crawl run log: time span, pages, failures, requests and listings; writes the log table."""
     from estatelens.plans.crawl_replay import ingest_log as build_log
@@ -411,3 +460,23 @@ def unit_price_outliers(spark: SparkSession, folder: str) -> DataFrame:
 def listing_price_index(spark: SparkSession, folder: str) -> DataFrame:
     """Monthly repeat-sightings price index per city (base 100)."""
     return market.price_index(_clean(spark, folder))
+
+
+def comparable_listings(spark: SparkSession, folder: str) -> DataFrame:
+    """The five current listings most comparable to each one, with their prices."""
+    return comparisons.comparable_listings(current_listings(spark, folder))
+
+
+def monthly_inventory(spark: SparkSession, folder: str) -> DataFrame:
+    """Homes on the market at the start of each month per city, and their median price."""
+    return comparisons.monthly_inventory(_clean(spark, folder))
+
+
+def amenity_premiums(spark: SparkSession, folder: str) -> DataFrame:
+    """How much more per square metre homes with an amenity ask than like homes without it."""
+    return comparisons.amenity_premiums(_state(spark, folder))
+
+
+def match_across_sites(spark: SparkSession, folder: str) -> DataFrame:
+    """The first site's listing that most likely shows the same home as each of the second site's ads."""
+    return comparisons.match_across_sites(current_listings(spark, folder), merge_sources(spark, folder))

@@ -1,9 +1,9 @@
 """Crawl replay over captured pages: page choice, cards, cut-offs and caps.
 
-Pages are parsed right after the scan, before any shuffle, so raw HTML never
-crosses the network: only the compact parse result is joined to the chosen
-capture of each (run, url). A few re-captured pages are parsed more than once
-in exchange.
+Pages are parsed right after the scan, before any shuffle, so raw HTML does not
+cross the network: only the compact parse result is joined to the chosen
+capture of each (run, url). Captures that a later one replaced are dropped
+before the parse by the short list of their ids.
 """
 
 from __future__ import annotations
@@ -18,7 +18,7 @@ from estatelens.config import DEFAULT_PROFILE, SiteProfile
 from estatelens.functions import html_parse
 from estatelens.functions.prices import price_from_text
 from estatelens.functions.text import first_int, strip_ws
-from estatelens.session import checked_broadcast
+from estatelens.session import checked_broadcast, materialize
 
 # Ship the parser to Python workers with the task instead of requiring the
 # package to be installed on every executor.
@@ -49,6 +49,16 @@ def latest_captures(captures: DataFrame) -> DataFrame:
     return agg.select("run_id", "url", "kind", "_c.*", "n_captures", "n_failed")
 
 
+def without_replaced(captures: DataFrame, latest: DataFrame) -> DataFrame:
+    """``captures`` without successful ones that :func:`latest_captures` did not choose.
+
+    Few captures are replaced. Their ids are stored first, so that Spark knows
+    the size of the list and can broadcast it instead of moving the pages.
+    """
+    replaced = captures.where("ok").select("capture_id").join(latest.select("capture_id"), "capture_id", "left_anti")
+    return captures.join(materialize(replaced, "replaced_captures"), "capture_id", "left_anti")
+
+
 def parsed_index_pages(captures: DataFrame, profile: SiteProfile = DEFAULT_PROFILE) -> DataFrame:
     """Cards of every successful index capture: (capture_id, n_candidates, cards)."""
     fn = functools.partial(
@@ -148,7 +158,8 @@ def listing_identity(href, profile: SiteProfile = DEFAULT_PROFILE) -> tuple:
 
     The id is the digits right after the first link marker, else an all-digit
     last path segment (query ignored), else the link itself. The url is the
-    site's base url followed by the link, even when the link is absolute.
+    site's base url followed by the link, even when the link is absolute
+    (unless the profile keeps such links).
     """
     marker = profile.listing_link_marker.replace("/", r"\/")
     after_marker = F.nullif(F.regexp_extract(href, rf"^.*?{marker}([0-9]*)", 1), F.lit(""))
@@ -156,6 +167,8 @@ def listing_identity(href, profile: SiteProfile = DEFAULT_PROFILE) -> tuple:
     last_segment = F.nullif(F.regexp_extract(path, r"/([0-9]+)/*$", 1), F.lit(""))
     external_id = F.coalesce(after_marker, last_segment, href)
     url = F.concat(F.lit(profile.base_url), href)
+    if profile.keep_absolute_links:
+        url = F.when(href.rlike("(?i)^https?://"), href).otherwise(url)
     return external_id, url
 
 

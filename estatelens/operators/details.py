@@ -69,7 +69,14 @@ def typed_value(raw, kind):
     )
 
 
-def match_features(details: DataFrame, labels: DataFrame) -> DataFrame:
+def grouped_number(raw):
+    """The first whole number of a text, read over its thousands marks ('1,246 m²' is 1246, '85.5 m²' is 85)."""
+    grouped = F.regexp_extract(raw, r"^[^0-9]*([0-9]{1,3}(?:(?:\.[0-9]{3}(?![0-9]))+|(?:,[0-9]{3}(?![0-9]))+))", 1)
+    plain = F.regexp_extract(raw, r"([0-9]+)", 1)
+    return F.when(grouped != "", F.regexp_replace(grouped, "[.,]", "")).otherwise(plain).try_cast("int").cast("string")
+
+
+def match_features(details: DataFrame, labels: DataFrame, profile: SiteProfile = DEFAULT_PROFILE) -> DataFrame:
     """Feature items matched to a label by case-sensitive prefix, with typed values.
 
     The label table is a fixed-size lookup (size checked before it is
@@ -82,8 +89,10 @@ def match_features(details: DataFrame, labels: DataFrame) -> DataFrame:
     )
     matched = items.join(lookup, F.startswith(items["item"], lookup["label"]))
     raw = strip_ws(F.substr(F.col("item"), F.length("label") + 1))
+    grouped = F.col("key").isin(*profile.grouped_digit_keys) & (F.col("value_kind") == "int")
+    value = F.when(grouped, grouped_number(F.col("raw_value"))).otherwise(typed_value(F.col("raw_value"), F.col("value_kind")))
     return matched.select(*PAGE, "item_pos", "key", raw.alias("raw_value"), "value_kind").select(
-        *PAGE, "item_pos", "key", "raw_value", typed_value(F.col("raw_value"), F.col("value_kind")).alias("value")
+        *PAGE, "item_pos", "key", "raw_value", value.alias("value")
     )
 
 

@@ -507,7 +507,64 @@ SELECT city, month, n_pairs, mean_log_change,
 FROM g
 """
 
+COMPARABLE_LISTINGS = f"""
+WITH {_CURRENT_CTE},
+l AS (SELECT * FROM cur WHERE city IS NOT NULL AND property_type IS NOT NULL AND bedrooms IS NOT NULL
+      AND price IS NOT NULL AND property_area_sqm > 0)
+SELECT a.source, a.external_id,
+       CAST(row_number() OVER (PARTITION BY a.source, a.external_id
+            ORDER BY abs(b.property_area_sqm - a.property_area_sqm), b.last_seen DESC, b.source, b.external_id) AS INTEGER) AS rank,
+       b.source AS comp_source, b.external_id AS comp_external_id, b.price AS comp_price,
+       b.property_area_sqm - a.property_area_sqm AS size_gap, b.price - a.price AS price_gap
+FROM l a JOIN l b USING (city, property_type, bedrooms)
+WHERE (a.source, a.external_id) <> (b.source, b.external_id) QUALIFY rank <= 5
+"""
+
+MONTHLY_INVENTORY = f"""
+WITH clean AS ({_CLEAN_SELECT}),
+moments AS (SELECT unnest(generate_series(date_trunc('month', min(scraped_date)), max(scraped_date), INTERVAL 1 MONTH)) AS m FROM clean),
+life AS (SELECT source, external_id, min(scraped_date) AS a, max(scraped_date) AS z FROM clean GROUP BY ALL),
+stock AS (SELECT m, c.city, c.price FROM moments JOIN life ON a < m AND m <= z
+          JOIN clean c ON c.source = life.source AND c.external_id = life.external_id AND c.scraped_date < m
+          QUALIFY row_number() OVER (PARTITION BY m, c.source, c.external_id ORDER BY c.scraped_date DESC, c.record_id DESC) = 1)
+SELECT city, CAST(m AS DATE) AS as_of, count(*) AS n_active, count(price) AS n_priced, median(price) AS median_price
+FROM stock GROUP BY ALL
+"""
+
+AMENITY_PREMIUMS = f"""
+WITH {_CURRENT_CTE},
+l AS (SELECT * FROM cur WHERE city IS NOT NULL AND property_type IS NOT NULL AND bedrooms IS NOT NULL
+      AND unit_price IS NOT NULL AND amenities IS NOT NULL),
+names AS (SELECT DISTINCT unnest(amenities) AS amenity FROM l),
+g AS (SELECT amenity, city, property_type, bedrooms,
+             count(*) FILTER (WHERE list_contains(amenities, amenity)) AS n1,
+             count(*) FILTER (WHERE NOT list_contains(amenities, amenity)) AS n0,
+             median(unit_price) FILTER (WHERE list_contains(amenities, amenity))
+             - median(unit_price) FILTER (WHERE NOT list_contains(amenities, amenity)) AS gap
+      FROM l CROSS JOIN names GROUP BY ALL HAVING n1 > 0 AND n0 > 0)
+SELECT amenity, count(*) AS n_groups, CAST(sum(n1) AS BIGINT) AS n_with, CAST(sum(n0) AS BIGINT) AS n_without,
+       sum(gap * n1) / sum(n1) AS premium
+FROM g GROUP BY amenity
+"""
+
+MATCH_ACROSS_SITES = f"""
+WITH {_CURRENT_CTE}, merged AS ({MERGE_SOURCES}),
+ads AS (SELECT * FROM merged WHERE source = 'portal'
+        QUALIFY row_number() OVER (PARTITION BY external_id ORDER BY scraped_date DESC NULLS LAST, price DESC NULLS LAST,
+            property_area_sqm DESC NULLS LAST, bedrooms DESC NULLS LAST, city DESC NULLS LAST) = 1)
+SELECT a.external_id AS ad_code, c.external_id, a.city, a.bedrooms, a.price AS ad_price, c.price AS listing_price,
+       c.price - a.price AS price_gap
+FROM ads a JOIN cur c ON c.source = 'adboard' AND a.city = c.city AND a.bedrooms = c.bedrooms
+     AND abs(a.property_area_sqm - c.property_area_sqm) < 1 AND 10 * abs(a.price - c.price) <= a.price
+QUALIFY row_number() OVER (PARTITION BY a.external_id ORDER BY abs(a.price - c.price),
+                           abs(a.property_area_sqm - c.property_area_sqm), c.external_id) = 1
+"""
+
 ALL = {
+    "comparable_listings": COMPARABLE_LISTINGS,
+    "monthly_inventory": MONTHLY_INVENTORY,
+    "amenity_premiums": AMENITY_PREMIUMS,
+    "match_across_sites": MATCH_ACROSS_SITES,
     "clean_listings": CLEAN_LISTINGS,
     "current_listings": CURRENT_LISTINGS,
     "price_summary": PRICE_SUMMARY,

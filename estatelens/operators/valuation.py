@@ -2,6 +2,12 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
+from itertools import product
+
+from pyspark import inheritable_thread_target
+from pyspark.errors import AnalysisException
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import CountVectorizer, SQLTransformer, StandardScaler, StringIndexer, TargetEncoder, VectorAssembler
@@ -12,7 +18,8 @@ from pyspark.sql import functions as F
 
 from estatelens.functions.stats import exact_quantiles
 from estatelens.functions.text import canonical_city, strip_ws
-from estatelens.operators.records import LISTING_KEY
+from estatelens.functions.timeutil import month_start
+from estatelens.operators.records import LISTING_KEY, listing_state
 from estatelens.session import materialize, new_output_dir, shared_dir
 
 UNDERVALUED_ABOVE = 1.1
@@ -111,6 +118,7 @@ def best_value(scored: DataFrame, current: DataFrame, searches: DataFrame, k: in
 
 CATEGORICAL = ["city", "district", "property_type"]
 NUMERIC = ["property_area_sqm", "bedrooms", "bathrooms"]
+RANDOM_FOREST, GRADIENT_BOOSTING = "random_forest", "gradient_boosting"
 
 
 def model_rows(state: DataFrame, keep: tuple = ()) -> DataFrame:
@@ -129,7 +137,7 @@ def fold_of(n_folds: int):
     return F.pmod(F.xxhash64(*LISTING_KEY), F.lit(n_folds)).cast("int")
 
 
-def fair_value_pipeline(estimator: str = "rf", seed: int = 7) -> Pipeline:
+def fair_value_pipeline(estimator: str = RANDOM_FOREST, seed: int = 7) -> Pipeline:
     """Encode categories by their mean log price, count amenities, assemble, then a tree ensemble on log price.
 
     A category becomes one number however many values it has; values that the
@@ -148,16 +156,16 @@ def fair_value_pipeline(estimator: str = "rf", seed: int = 7) -> Pipeline:
             outputCol="_features", handleInvalid="keep",
         ),
     ]
-    if estimator == "rf":
+    if estimator == RANDOM_FOREST:
         reg = RandomForestRegressor(featuresCol="_features", labelCol="_label", predictionCol="_pred",
                                     numTrees=40, maxDepth=10, maxBins=64, subsamplingRate=0.8, seed=seed)
     else:
         reg = GBTRegressor(featuresCol="_features", labelCol="_label", predictionCol="_pred",
-                           maxIter=60, maxDepth=6, maxBins=64, stepSize=0.1, seed=seed)
+                           maxIter=30, maxDepth=5, maxBins=64, stepSize=0.2, seed=seed)
     return Pipeline(stages=stages + [reg])
 
 
-def fit_fair_value(train: DataFrame, estimator: str = "rf", store: bool = True) -> PipelineModel:
+def fit_fair_value(train: DataFrame, estimator: str = RANDOM_FOREST, store: bool = True) -> PipelineModel:
     """Fit on rows with a positive price; the label is log(price).
 
     The training rows are stored first (``store``) so the many passes of the
@@ -169,19 +177,24 @@ def fit_fair_value(train: DataFrame, estimator: str = "rf", store: bool = True)
     return fair_value_pipeline(estimator).fit(rows)
 
 
-def save_fair_value(spark: SparkSession, model: PipelineModel) -> str:
-    """Save a fitted model in a new folder, list it for ``latest_fair_value`` and return its path."""
+def save_fair_value(spark: SparkSession, model: PipelineModel, name: str = "fair_value") -> str:
+    """Save a fitted model in a new folder, list it under ``name`` and return its path."""
     path = new_output_dir(spark, "fair_value_model") + "/model"
     model.write().save(path)
-    listed = spark.range(1).select(F.lit(path).alias("path"), F.current_timestamp().alias("saved_at"))
+    listed = spark.range(1).select(F.lit(name).alias("name"), F.lit(path).alias("path"), F.current_timestamp().alias("saved_at"))
     listed.write.mode("append").parquet(f"{shared_dir(spark)}/estatelens/fair_value_models")
     return path
 
 
-def latest_fair_value(spark: SparkSession) -> PipelineModel:
-    """The fair-value model saved last, for scoring jobs."""
-    listed = spark.read.parquet(f"{shared_dir(spark)}/estatelens/fair_value_models")
-    return PipelineModel.load(listed.agg(F.max_by("path", "saved_at")).first()[0])
+def latest_fair_value(spark: SparkSession, name: str = "fair_value") -> PipelineModel | None:
+    """The model saved last under ``name``, for scoring jobs; None if there is none."""
+    try:
+        listed = spark.read.schema("name string, path string, saved_at timestamp").parquet(
+            f"{shared_dir(spark)}/estatelens/fair_value_models")
+    except AnalysisException:  # nothing saved yet
+        return None
+    path = listed.where(F.col("name") == name).agg(F.max_by("path", "saved_at")).first()[0]
+    return PipelineModel.load(path) if path else None
 
 
 def predict_fair_value(model: PipelineModel, rows: DataFrame) -> DataFrame:
@@ -189,45 +202,84 @@ def predict_fair_value(model: PipelineModel, rows: DataFrame) -> DataFrame:
     return out.withColumn("predicted_price", F.exp(F.col("_pred")))
 
 
-def out_of_fold_predictions(rows: DataFrame, n_folds: int = 5, estimator: str = "rf") -> DataFrame:
-    """Each priced row predicted by a model trained on the other folds.
+def out_of_fold_predictions(rows: DataFrame, n_folds: int = 5, estimators: tuple[str, ...] = (RANDOM_FOREST,)) -> DataFrame:
+    """Each priced row predicted, per estimator (``model``), by a model trained on the other folds.
 
-    The fold loop runs on the driver, but each fit and prediction is a
-    distributed Spark ML job over the rows. The rows are stored first so
-    the fits do not recompute the listing state for every tree level.
+    Each fit and prediction is a distributed Spark ML job; the fits run side by
+    side, since a small table leaves executors idle during one. The rows are
+    stored first so that no fit recomputes the listing state.
     """
     data = materialize(rows.where(F.col("price") > 0).withColumn("fold", fold_of(n_folds)), "model_rows")
-    parts = []
-    for f in range(n_folds):
-        model = fit_fair_value(data.where(F.col("fold") != f), estimator, store=False)
-        parts.append(predict_fair_value(model, data.where(F.col("fold") == f)).select(
-            *LISTING_KEY, "price", "predicted_price", "fold"
-        ))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+
+    def predicted(task: tuple[str, int]) -> DataFrame:
+        estimator, fold = task
+        model = fit_fair_value(data.where(F.col("fold") != fold), estimator, store=False)
+        return predict_fair_value(model, data.where(F.col("fold") == fold)).select(
+            F.lit(estimator).alias("model"), *LISTING_KEY, "price", "predicted_price", "fold"
+        )
+
+    with ThreadPoolExecutor(n_folds) as pool:
+        parts = pool.map(inheritable_thread_target(rows.sparkSession)(predicted), product(estimators, range(n_folds)))
+        return reduce(DataFrame.unionByName, parts)
 
 
 def fold_metrics(predictions: DataFrame) -> DataFrame:
-    """MAE and R squared per fold and over all out-of-fold predictions (fold null)."""
-    per = predictions.groupBy("fold").agg(
-        F.count(F.lit(1)).alias("n"),
-        F.avg(F.abs(F.col("predicted_price") - F.col("price"))).alias("mae"),
-        F.sum((F.col("predicted_price") - F.col("price")) ** 2).alias("_sse"),
-        F.sum("price").alias("_s"), F.sum(F.col("price") ** 2).alias("_ss"),
-    )
-    overall = predictions.agg(
-        F.count(F.lit(1)).alias("n"),
-        F.avg(F.abs(F.col("predicted_price") - F.col("price"))).alias("mae"),
-        F.sum((F.col("predicted_price") - F.col("price")) ** 2).alias("_sse"),
+    """MAE and R squared per model and fold, and over all of a model's predictions (fold null)."""
+    error = F.col("predicted_price") - F.col("price")
+    sums = predictions.rollup("model", "fold").agg(
+        F.count(F.lit(1)).alias("n"), F.avg(F.abs(error)).alias("mae"), F.sum(error ** 2).alias("_sse"),
         F.sum("price").alias("_s"), F.sum(F.col("price") ** 2).alias("_ss"),
-    ).withColumn("fold", F.lit(None).cast("int"))
-    both = per.unionByName(overall)
+    ).where(F.col("model").isNotNull())
     sst = F.col("_ss") - F.col("_s") * F.col("_s") / F.col("n")
-    return both.select(
-        F.col("fold").cast("int"), "n", "mae", (F.lit(1.0) - F.try_divide(F.col("_sse"), sst)).alias("r2")
+    return sums.select("model", "fold", "n", "mae", (F.lit(1.0) - F.try_divide(F.col("_sse"), sst)).alias("r2"))
+
+
+def choose_estimator(metrics: DataFrame) -> str:
+    """The estimator with the least overall error in :func:`fold_metrics`; at a tie the random forest."""
+    overall = metrics.where(F.col("fold").isNull()).orderBy("mae", F.col("model").desc())
+    return overall.first()["model"]
+
+
+# -- scoring with a saved model ---------------------------------------------------
+
+def fit_before(clean: DataFrame, cutoff: str) -> PipelineModel:
+    """A fair-value model of the listings as they stood at ``cutoff``."""
+    return fit_fair_value(model_rows(listing_state(clean.where(F.col("scraped_date") < F.lit(cutoff).cast("timestamp_ntz")))))
+
+
+def score_listings_since(model: PipelineModel, clean: DataFrame, cutoff: str) -> DataFrame:
+    """Price, fair value and value band of each listing that was first seen at or after ``cutoff``."""
+    new = listing_state(clean).where(F.col("first_seen") >= F.lit(cutoff).cast("timestamp_ntz"))
+    scored = predict_fair_value(model, model_rows(new, keep=("first_seen",)))
+    score = value_score(F.col("predicted_price"), F.col("price"))
+    return scored.select(
+        *LISTING_KEY, "first_seen", "price", "predicted_price", score.alias("value_score"), value_band(score).alias("value_band")
+    )
+
+
+def monitor_fair_value(model: PipelineModel, clean: DataFrame, cutoff: str) -> DataFrame:
+    """Monthly error, bias and drift of ``model`` on listings first seen at or after ``cutoff``.
+
+    Per listing and month its last priced record counts. ``naive_mae`` is the
+    error of always predicting the median price at the cutoff; ``drift`` is the
+    error relative to the first month's.
+    """
+    start = F.lit(cutoff).cast("timestamp_ntz")
+    priced = F.col("price").isNotNull()
+    features = F.struct("price", *CATEGORICAL, *NUMERIC, "amenities")
+    monthly = clean.groupBy(*LISTING_KEY, month_start(F.col("scraped_date")).alias("period")).agg(
+        F.min("scraped_date").alias("_first"),
+        F.max_by(F.when(priced, features), F.when(priced, F.struct("scraped_date", "record_id"))).alias("_last"),
+    ).withColumn("_first", F.min("_first").over(Window.partitionBy(*LISTING_KEY)))
+    watched = monthly.where((F.col("_first") >= start) & F.col("_last").isNotNull()).select(*LISTING_KEY, "period", "_last.*")
+    known = listing_state(clean.where(F.col("scraped_date") < start)).select(F.median("price")).scalar()
+    error = F.col("predicted_price") - F.col("price")
+    months = predict_fair_value(model, model_rows(watched, keep=("period",))).withColumn("_median", known).groupBy("period").agg(
+        F.count(F.lit(1)).alias("n"), F.avg(F.abs(error)).alias("mae"), F.avg(error).alias("bias"),
+        F.avg(F.abs(F.col("_median") - F.col("price"))).alias("naive_mae"),
     )
+    first = F.first("mae").over(Window.orderBy("period"))  # a row per month
+    return months.withColumn("drift", F.try_divide(F.col("mae"), first))
 
 
 # -- segments -----------------------------------------------------------------

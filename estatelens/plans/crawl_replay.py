@@ -12,13 +12,14 @@ plan, so the result does not depend on how requests are batched.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import cached_property
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from estatelens.config import DEFAULT_PROFILE, DETAIL_KEYS, RECORD_COLUMNS, SiteProfile
+from estatelens.functions.text import blank_to_null, canonical_city, fold_greek
 from estatelens.operators import crawl, details
 from estatelens.session import materialize
 
@@ -40,11 +41,15 @@ class CrawlReplay:
         # One row per page address, read by both the index and the detail side.
         return materialize(crawl.latest_captures(self.captures.drop("html")), "latest_captures")
 
+    @cached_property
+    def chosen(self) -> DataFrame:
+        return crawl.without_replaced(self.captures, self.latest)
+
     @cached_property
     def parsed_index(self) -> DataFrame:
         # Stored once: several branches of the plan read the parse result, and
         # the Python parse should run once, with lineage cut for recovery.
-        return materialize(crawl.parsed_index_pages(self.captures, self.profile), "parsed_index_pages")
+        return materialize(crawl.parsed_index_pages(self.chosen, self.profile), "parsed_index_pages")
 
     @cached_property
     def selected(self) -> DataFrame:
@@ -68,7 +73,7 @@ class CrawlReplay:
 
     @cached_property
     def parsed_details(self) -> DataFrame:
-        return materialize(details.parsed_detail_pages(self.captures, self.profile), "parsed_detail_pages")
+        return materialize(details.parsed_detail_pages(self.chosen, self.profile), "parsed_detail_pages")
 
     @cached_property
     def details(self) -> DataFrame:
@@ -82,7 +87,7 @@ class CrawlReplay:
     def features(self) -> DataFrame:
         if self.labels is None:
             raise ValueError("feature labels are needed to type detail features")
-        return details.match_features(self.details, self.labels)
+        return details.match_features(self.details, self.labels, self.profile)
 
     @cached_property
     def pivot(self) -> DataFrame:
@@ -148,6 +153,29 @@ class CrawlReplay:
         return self.assembled().select(*CARD_KEY, *[F.col(n).cast(t).alias(n) for n, t in RECORD_COLUMNS])
 
 
+#: The site's pages read without the crawler's faults: absolute links, sizes with thousands marks, unknown cities.
+CORRECTED_PROFILE = replace(
+    DEFAULT_PROFILE, default_city=None, keep_absolute_links=True, grouped_digit_keys=("property_area_sqm", "plot_area_sqm")
+)
+
+
+def listing_catalog(listings: DataFrame) -> DataFrame:
+    """One row per home (external_id) from replayed listings: its latest values, cleaned, and when it was seen."""
+    order = F.struct("scraped_date", *[F.col(c) for c in CARD_KEY])
+    values = [
+        "url", "title", F.when(F.col("price") > 0, F.col("price")).alias("price"), canonical_city(F.col("city")).alias("city"),
+        blank_to_null(F.col("district")).alias("district"), blank_to_null(F.col("area")).alias("area"),
+        fold_greek(blank_to_null(F.col("property_type"))).alias("property_type"),
+        "bedrooms", "bathrooms", "property_area_sqm", "plot_area_sqm",
+    ]
+    return listings.groupBy("external_id").agg(
+        F.max_by(F.struct(*values), order).alias("_l"),
+        F.min("scraped_date").alias("first_seen"),
+        F.max("scraped_date").alias("last_seen"),
+        F.count(F.lit(1)).alias("n_seen"),
+    ).select("external_id", "_l.*", "first_seen", "last_seen", "n_seen")
+
+
 ASSEMBLED_COLUMNS = [
     "run_id", "request_no", "page_no", "card_pos", "reference_number", "external_id", "city",
     "district", "area", "bedrooms", "price", "price_per_sqm",

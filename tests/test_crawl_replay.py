@@ -3,8 +3,10 @@
 import datetime as dt
 
 import pytest
+from pyspark.sql import functions as F
 
-from estatelens.plans.crawl_replay import CrawlReplay
+from estatelens.operators.details import grouped_number
+from estatelens.plans.crawl_replay import CORRECTED_PROFILE, CrawlReplay, listing_catalog
 
 BASE = "https://listings.example/real-estate-for-sale/"
 T0 = dt.datetime(2025, 5, 1, 10, 0, 0)
@@ -76,3 +78,28 @@ def test_assembled_records(replay):
     plain = rows[(1, 3)]
     assert (plain.city, plain.district, plain.area, plain.bedrooms) == ("Nicosia", "", "Q3", 4)
     assert plain.scraped_date == T0
+
+
+def test_replaced_captures_are_not_parsed(replay):
+    again = replay.captures.where("capture_id = 6").withColumns({"capture_id": F.lit(16), "fetched_at": F.lit(T0)})
+    replay.captures = replay.captures.unionByName(again)  # an earlier capture of the same detail page
+    assert [r.capture_id for r in replay.parsed_details.collect()] == [6]
+
+
+def test_catalog_mends_links_sizes_and_cities(replay):
+    address = "https://listings.example/adv/1_home/"
+    replay.profile = CORRECTED_PROFILE
+    replay.captures = replay.captures.withColumn(
+        "html", F.replace(F.replace("html", F.lit('href="/adv/1_home/'), F.lit(f'href="{address}')), F.lit("200 m²"), F.lit("1.246 m²"))
+    )
+    rows = {r.external_id: r for r in listing_catalog(replay.listings()).collect()}
+    assert sorted(rows) == ["1", "3", "8", "9"]
+    home = rows["1"]
+    assert (home.url, home.city, home.property_area_sqm, home.area, home.n_seen) == (address, "Paphos", 1246, None, 1)
+    assert rows["3"].city is None and rows["3"].first_seen == T0
+
+
+def test_thousands_marks(spark):
+    sizes = {"1.246 m²": "1246", "1,246 m²": "1246", "85.5 m²": "85", "1.2465": "1", "1234.567": "1234", "2.000.000": "2000000", "none": None}
+    texts = spark.createDataFrame([(s,) for s in sizes], "raw string")
+    assert dict(map(tuple, texts.select("raw", grouped_number(F.col("raw"))).collect())) == sizes
