@@ -333,7 +333,7 @@ STREAM_SAVED_SEARCH_ALERTS = f"""
 WITH clean AS ({_CLEAN_SELECT}),
 s AS (SELECT search_id, created_at, {_city('city', SITE_CITIES)} AS scity, max_price, min_bedrooms,
              lower({_trim('property_type')}) AS stype FROM saved_searches),
-m AS (SELECT s.search_id, c.* FROM s JOIN clean c ON c.city IS NOT NULL AND (s.scity IS NULL OR s.scity = c.city)
+m AS (SELECT s.search_id, c.* FROM s JOIN clean c ON (s.scity IS NULL OR s.scity = c.city)
       AND (s.max_price IS NULL OR c.price <= s.max_price)
       AND (s.min_bedrooms IS NULL OR c.bedrooms >= s.min_bedrooms)
       AND (s.stype IS NULL OR lower({_trim('c.property_type')}) = s.stype)

@@ -2,39 +2,36 @@
 
 Layout under the store folder (all Parquet)::
 
-    records/seq=N      cleaned records first loaded by load N (the ledger)
-    properties/v=N     current listings after load N
-    history/v=N        price changes after load N
-    log/seq=N          one row describing load N
-
-Load N only reads versions N-1 and the ledger of loads before N, and it
-overwrites only its own folders. Rerunning a load that stopped midway, or
+    records/batch_id=N      records first loaded by load N (the ledger)
+    properties/batch_id=N   what load N adds to the state of its listings
+    changes/batch_id=N      price changes of those listings, from `starts` on
+    starts/batch_id=N       per listing, its earliest new priced record in load N
+    log/batch_id=N          one row describing load N
+
+A load writes only what it changes; :func:`properties` and :func:`history` put
+the loads together when they are read. Load N reads the ledger of loads before N
+and overwrites only its own folders. Rerunning a load that stopped midway, or
 loading the same records again, therefore gives the same tables; a record id
 already in the ledger is skipped. A load refuses to run while the one before it
-is unfinished, since it would build on missing tables.
+is unfinished, since the store would lack records.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
 
 from estatelens.operators.records import CURRENT_COLUMNS, LISTING_KEY, clean_records, price_changes
 from estatelens.sources.tables import SCHEMAS
-from estatelens.streaming.jobs import STATE_DDL, _partial_state, merge_state
+from estatelens.streaming.common import read_batches, write_batch
+from estatelens.streaming.jobs import STATE_DDL, merge_states, partial_state
 
-HISTORY_DDL = "source string, external_id string, record_id bigint, changed_at timestamp_ntz, " \
+RECORDS_DDL = SCHEMAS["listing_records"]
+LEDGER_DDL = RECORDS_DDL.replace("batch_id", "export_batch")  # batch_id is the load here
+CHANGES_DDL = "source string, external_id string, record_id bigint, changed_at timestamp_ntz, " \
               "old_price double, new_price double, change double"
-LOG_DDL = "seq bigint, n_input bigint, n_new bigint, n_properties bigint, n_changes bigint, " \
-          "max_ingested_at timestamp_ntz"
-
-
-def _read(spark: SparkSession, path: str, ddl: str) -> DataFrame | None:
-    try:
-        return spark.read.schema(ddl).parquet(path)
-    except AnalysisException:
-        return None
+STARTS_DDL = "source string, external_id string, start struct<scraped_date: timestamp_ntz, record_id: bigint>"
+LOG_DDL = "n_input bigint, n_new bigint, n_listings bigint, n_changes bigint, max_ingested_at timestamp_ntz"
 
 
 def load_records(spark: SparkSession, store: str, records: DataFrame, seq: int) -> DataFrame:
@@ -42,77 +39,62 @@ def load_records(spark: SparkSession, store: str, records: DataFrame, seq: int)
 
     Raises a RuntimeError if load ``seq - 1`` has no log row yet: repeat it first.
     """
-    if seq > 1 and _read(spark, f"{store}/log/seq={seq - 1}", LOG_DDL) is None:
+    if seq > 1 and load_log(spark, store).where(F.col("batch_id") == seq - 1).isEmpty():
         raise RuntimeError(f"load {seq - 1} is not finished; repeat it before load {seq}")
-    ledger_ddl = f"{SCHEMAS['listing_records']}, seq bigint"
-    ledger = _read(spark, f"{store}/records", ledger_ddl)
-    raw = records.select(*[c.split(" ")[0] for c in SCHEMAS["listing_records"].split(", ")]).dropDuplicates(["record_id"])
-    new = raw
-    if ledger is not None:
-        earlier = ledger.where(F.col("seq") < seq).select("record_id")
-        new = raw.join(earlier, "record_id", "left_anti")
-    new.write.mode("overwrite").parquet(f"{store}/records/seq={seq}")
-    added = spark.read.schema(SCHEMAS["listing_records"]).parquet(f"{store}/records/seq={seq}")
-    clean_added = clean_records(added)
-
-    prev_props = _read(spark, f"{store}/properties/v={seq - 1}", STATE_DDL) if seq > 1 else None
-    part = _partial_state(clean_added)
-    props = part if prev_props is None else merge_state(prev_props, part)
-    props.write.mode("overwrite").parquet(f"{store}/properties/v={seq}")
-
-    # A late record can fall between earlier ones. Per listing, changes before
-    # its earliest new priced record still stand; from there on they are
-    # recomputed from the ledger's later priced records plus the one priced
-    # record just before that point, so a load never re-windows a listing's
-    # whole history.
+
+    def loaded(table: str, ddl: str) -> DataFrame:
+        return read_batches(spark, f"{store}/{table}", ddl).where(F.col("batch_id") == seq).drop("batch_id")
+
+    ledger = f"{store}/records"
+    known = read_batches(spark, ledger, "record_id bigint", before=seq).select("record_id")
+    columns = [c.split(" ")[0] for c in RECORDS_DDL.split(", ")]
+    new = records.select(*columns).dropDuplicates(["record_id"]).join(known, "record_id", "left_anti")
+    write_batch(new.withColumnRenamed("batch_id", "export_batch"), ledger, seq)
+    clean = clean_records(loaded("records", LEDGER_DDL))
+    write_batch(partial_state(clean), f"{store}/properties", seq)
+
+    # A late record can fall between earlier ones. A listing's changes from its earliest new priced
+    # record on are computed again, from the ledger's records since then and the one priced before.
     order = ["scraped_date", "record_id"]
-    starts = clean_added.where(F.col("price").isNotNull()).groupBy(*LISTING_KEY).agg(
-        F.min(F.struct(*order)).alias("_start")
-    )
-    all_records = spark.read.schema(ledger_ddl).parquet(f"{store}/records").where(F.col("seq") <= seq)
-    priced = (
-        clean_records(all_records.join(starts.select(*LISTING_KEY), LISTING_KEY, "left_semi"))
-        .where(F.col("price").isNotNull())
-        .select(*LISTING_KEY, *order, "price")
-        .join(starts, LISTING_KEY)
-    )
-    before_start = (F.col("scraped_date") < F.col("_start.scraped_date")) | (
-        (F.col("scraped_date") == F.col("_start.scraped_date")) & (F.col("record_id") < F.col("_start.record_id"))
-    )
-    anchors = priced.where(before_start).groupBy(*LISTING_KEY).agg(
+    starts = clean.where(F.col("price").isNotNull()).groupBy(*LISTING_KEY).agg(F.min(F.struct(*order)).alias("start"))
+    write_batch(starts, f"{store}/starts", seq)
+    starts = loaded("starts", STARTS_DDL)
+    priced = clean_records(read_batches(spark, ledger, LEDGER_DDL, before=seq + 1)).where(F.col("price").isNotNull()).select(
+        *LISTING_KEY, *order, "price").join(starts, LISTING_KEY)
+    earlier = F.struct(*order) < F.col("start")
+    anchors = priced.where(earlier).groupBy(*LISTING_KEY).agg(
         F.max_by(F.struct(*order, "price"), F.struct(*order)).alias("_a")
     ).select(*LISTING_KEY, "_a.*")
-    fresh = price_changes(priced.where(~before_start).drop("_start").unionByName(anchors))
-    prev_hist = _read(spark, f"{store}/history/v={seq - 1}", HISTORY_DDL) if seq > 1 else None
-    if prev_hist is None:
-        hist = fresh
-    else:
-        kept = prev_hist.join(starts, LISTING_KEY, "left").where(
-            F.col("_start").isNull()
-            | (F.col("changed_at") < F.col("_start.scraped_date"))
-            | ((F.col("changed_at") == F.col("_start.scraped_date")) & (F.col("record_id") < F.col("_start.record_id")))
-        ).drop("_start")
-        hist = kept.unionByName(fresh)
-    hist.write.mode("overwrite").parquet(f"{store}/history/v={seq}")
-
-    log = spark.createDataFrame([(seq,)], "seq bigint").select(
-        F.col("seq"),
-        F.lit(records.count()).cast("bigint").alias("n_input"),
-        F.lit(added.count()).cast("bigint").alias("n_new"),
-        F.lit(spark.read.parquet(f"{store}/properties/v={seq}").count()).cast("bigint").alias("n_properties"),
-        F.lit(spark.read.parquet(f"{store}/history/v={seq}").count()).cast("bigint").alias("n_changes"),
-        F.lit(None).cast("timestamp_ntz").alias("max_ingested_at"),
-    ).withColumn("max_ingested_at", added.select(F.max("ingested_at")).scalar())
-    log.write.mode("overwrite").parquet(f"{store}/log/seq={seq}")
-    return spark.read.schema(LOG_DDL).parquet(f"{store}/log/seq={seq}")
+    write_batch(price_changes(priced.where(~earlier).drop("start").unionByName(anchors)), f"{store}/changes", seq)
+
+    log = loaded("records", LEDGER_DDL).agg(F.count(F.lit(1)).alias("n_new"), F.max("ingested_at").alias("max_ingested_at")).select(
+        F.lit(records.count()).alias("n_input"), "n_new",
+        F.lit(loaded("properties", STATE_DDL).count()).alias("n_listings"),
+        F.lit(loaded("changes", CHANGES_DDL).count()).alias("n_changes"), "max_ingested_at",
+    )
+    write_batch(log, f"{store}/log", seq)
+    return loaded("log", LOG_DDL)
+
+
+def load_log(spark: SparkSession, store: str) -> DataFrame:
+    """One row per finished load (``batch_id``)."""
+    return read_batches(spark, f"{store}/log", LOG_DDL)
 
 
 def properties(spark: SparkSession, store: str, seq: int) -> DataFrame:
-    return spark.read.schema(STATE_DDL).parquet(f"{store}/properties/v={seq}").select(*CURRENT_COLUMNS)
+    """The current listings after load ``seq``."""
+    return merge_states(read_batches(spark, f"{store}/properties", STATE_DDL, before=seq + 1)).select(*CURRENT_COLUMNS)
 
 
 def history(spark: SparkSession, store: str, seq: int) -> DataFrame:
-    return spark.read.schema(HISTORY_DDL).parquet(f"{store}/history/v={seq}")
+    """The price changes after load ``seq``: each load's, up to where a later load computed them again."""
+    changes = read_batches(spark, f"{store}/changes", CHANGES_DDL, before=seq + 1)
+    starts = read_batches(spark, f"{store}/starts", STARTS_DDL, before=seq + 1).groupBy(*LISTING_KEY).agg(
+        F.collect_list(F.struct("batch_id", "start")).alias("_starts")  # one per load
+    )
+    place = F.struct(F.col("changed_at").alias("scraped_date"), "record_id")
+    replaced = F.exists("_starts", lambda s: (s["batch_id"] > F.col("batch_id")) & (s["start"] <= place))
+    return changes.join(starts, LISTING_KEY).where(~replaced).drop("_starts", "batch_id")
 
 
 def arrival_cuts(records: DataFrame, n_loads: int) -> list:

@@ -43,7 +43,7 @@ def test_naive_times_do_not_depend_on_the_session_time_zone(spark, scratch, zone
 def test_a_load_waits_for_the_one_before_it(spark, scratch):
     none = spark.createDataFrame([], SCHEMAS["listing_records"])
     property_store.load_records(spark, f"{scratch}/store", none, 1)
-    none.write.parquet(f"{scratch}/store/records/seq=2")  # load 2 stopped after its ledger write
+    none.drop("batch_id").write.parquet(f"{scratch}/store/records/batch_id=2")  # load 2 stopped after its ledger write
     with pytest.raises(RuntimeError, match="load 2 is not finished"):
         property_store.load_records(spark, f"{scratch}/store", none, 3)
 

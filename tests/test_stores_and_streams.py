@@ -107,3 +107,42 @@ def test_json_export_round_trip(spark, scratch):
     assert back.exceptAll(recs).count() == 0 and recs.exceptAll(back).count() == 0
     text = "".join(r.value for r in spark.read.text(f"{scratch}/x").collect())
     assert "Παλαιά" in text and '"plot_area_sqm":null' in text
+
+
+def test_hourly_windows_close_into_a_table(spark, scratch):
+    recs = _records(spark, seed=11).where(F.col("record_id") < 200)
+    src = _src(recs.where("record_id < 100"), f"{scratch}/src", 3)
+    streams.run_new_listings_hourly(spark, src, f"{scratch}/out")
+    _stage(recs.where("record_id >= 100"), src, 2)
+    got = _sorted(streams.run_new_listings_hourly(spark, src, f"{scratch}/out"))
+    marks = spark.read.parquet(f"{scratch}/out/high_water").agg(F.max("max_scraped")).first()[0]
+    closed = _sorted(spark.read.parquet(f"{scratch}/out/closed").drop("batch_id"))
+    assert closed and closed == [r for r in got if r[1] + dt.timedelta(hours=3) <= marks]
+    kept = spark.read.parquet(f"{scratch}/out/kept").collect()
+    windows = {}
+    for r in kept:
+        windows.setdefault((r.city, r.window_start), []).append(r.external_id)
+    assert got == sorted((*k, len(v), len(set(v))) for k, v in windows.items())
+
+
+def test_search_alerts_resume_and_take_records_without_a_city(spark, scratch):
+    recs = _records(spark, seed=13)
+    searches = spark.createDataFrame(
+        [(1, None, 95000.0, None, None), (2, " limassol", None, 2, "APARTMENT "), (3, "Paphos", None, None, None)],
+        "search_id long, city string, max_price double, min_bedrooms int, property_type string",
+    ).withColumn("created_at", F.lit("2025-03-20").cast("timestamp_ntz"))
+    src, out = f"{scratch}/src", f"{scratch}/out"
+    mid = F.lit("2025-04-20").cast("timestamp_ntz")
+    _stage(recs.where(F.col("ingested_at") < mid), src, 2)
+    streams.run_saved_search_alerts(spark, src, searches, out)
+    _stage(recs.where(F.col("ingested_at") >= mid), src, 2)
+    got = streams.run_saved_search_alerts(spark, src, searches, out).collect()
+    first = {}
+    for r in sorted(recs.collect(), key=lambda r: (r.ingested_at, r.record_id)):
+        if r.scraped_date < dt.datetime(2025, 3, 20):
+            continue
+        if r.price is not None and r.price <= 95000:
+            first.setdefault((1, r.external_id), r.record_id)
+        if r.city == " limassol " and r.bedrooms == 2:
+            first.setdefault((2, r.external_id), r.record_id)
+    assert sorted((r.search_id, r.external_id, r.record_id) for r in got) == sorted((*k, v) for k, v in first.items())
