@@ -3,10 +3,8 @@
 A document is a weighted set: its five-word shingles, by frequency times inverse document
 frequency. Improved consistent weighted sampling draws samples that two documents share
 with the probability of their weighted Jaccard similarity. Bands of samples bring
-similar documents together; inside such a meeting, the samples pick a forest of the most
-similar pairs, which connects at any threshold what all pairs would connect. Only those
-pairs are verified by their exact weighted similarity, and the links that hold are
-joined into groups.
+similar documents together; inside such a meeting, every document is compared with every
+other by their exact weighted similarity, and the links that hold are joined into groups.
 
 Words are runs of letters and digits in lower case. Documents with the same words are one
 from the start. Shorter documents than a shingle are one shingle; null, empty and wordless
@@ -21,7 +19,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from estatelens.llm.codepoints import in_portions, joined, mixed, words
@@ -35,6 +33,8 @@ BUCKETS = 1 << 16
 #: Documents compared with each other in one task; larger meetings are dealt out, each part with the first one.
 PART_DOCS = 1024
 _PORTION_CHARS = 300_000
+#: Sets of documents whose common shingles are weighed at once.
+_WEIGHED = 2048
 _LEVELS = 4096
 
 
@@ -119,7 +119,7 @@ def samples(text: np.ndarray, hashes: np.ndarray, weights: np.ndarray) -> tuple[
 
 
 def signatures(docs: DataFrame, rarity: np.ndarray) -> DataFrame:
-    """doc_id, content (a digest of the words), bands and sketch (the low byte of every sample) of documents with words."""
+    """doc_id, content (a digest of the words) and bands of documents with words."""
 
     def signed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -129,37 +129,66 @@ def signatures(docs: DataFrame, rarity: np.ndarray) -> DataFrame:
                 held, found = samples(text, hashes, counts * rarity[(hashes % np.uint64(BUCKETS)).astype(np.int64)])
                 wide = found.astype(np.uint64).reshape(len(found), BANDS, ROWS)
                 keys = mixed((wide * _ORDER[:ROWS]).sum(2) + np.arange(BANDS, dtype=np.uint64)).view(np.int64)
-                yield pd.DataFrame(
-                    {
-                        "doc_id": batch["doc_id"].to_numpy()[a:b][held],
-                        "content": [digests[t] for t in held],
-                        "bands": list(keys),
-                        "sketch": [row.tobytes() for row in found.astype(np.uint8)],
-                    }
-                )
-
-    schema = "doc_id long, content binary, bands array<long>, sketch binary"
+                ids, content = batch["doc_id"].to_numpy()[a:b][held], [digests[t] for t in held]
+                yield pd.DataFrame({"doc_id": ids, "content": content, "bands": list(keys)})
+
+    schema = "doc_id long, content binary, bands array<long>"
     return docs.filter("doc_id is not null").select(F.col("doc_id").cast("long"), "text").mapInPandas(signed, schema)
 
 
-def forest(ids: np.ndarray, sketches: np.ndarray) -> list[tuple[int, int]]:
-    """The most similar pairs that connect all documents without a cycle; among equals, those with the smallest ids."""
-    order = np.argsort(ids, kind="stable")
-    ids, sketches = ids[order], sketches[order]
-    best, source = np.full(len(ids), -1), np.zeros(len(ids), np.int64)
-    outside, node, found = np.ones(len(ids), bool), 0, []
-    for _ in range(len(ids) - 1):
-        outside[node] = False
-        shared = (sketches == sketches[node]).sum(1)
-        nearer = shared > best
-        best[nearer], source[nearer] = shared[nearer], node
-        node = int(np.where(outside, best, -2).argmax())
-        found.append((int(ids[node]), int(ids[source[node]])))
+def similarities(texts: list[str], rarity: np.ndarray) -> np.ndarray:
+    """Weighted Jaccard similarity of every text with every other.
+
+    A shingle that a text holds n times counts as n members of its set. Members that the same texts
+    have in common are weighed as one.
+    """
+    found = []
+    for a, b in in_portions(texts, _PORTION_CHARS):
+        text, hashes, counts, _ = shingles(texts[a:b])
+        found.append((text + a, hashes, counts))
+    text, hashes, counts = (np.concatenate(part) for part in zip(*found))
+    turn = np.arange(counts.sum()) - np.repeat(np.cumsum(counts) - counts, counts)
+    text, hashes = np.repeat(text, counts), np.repeat(hashes, counts)
+    weights = rarity[(hashes % np.uint64(BUCKETS)).astype(np.int64)].astype(np.float64)
+    sizes = np.bincount(text, weights, len(texts))
+
+    members = hashes + turn.astype(np.uint64)
+    order = np.argsort(members, kind="stable")
+    members, text, weights = members[order], text[order], weights[order]
+    begin = np.flatnonzero(np.concatenate([[True], members[1:] != members[:-1]])[: len(members)])
+    holders = np.diff(np.append(begin, len(members)))
+    shared = np.zeros((len(texts), len(texts)))
+    if (holders > 1).any():
+        held_by = np.add.reduceat(mixed(text.astype(np.uint64) + np.uint64(1)), begin)
+        begin, holders, held_by = begin[holders > 1], holders[holders > 1], held_by[holders > 1]
+        _, first, same = np.unique(held_by, return_index=True, return_inverse=True)
+        total, begin, holders = np.bincount(same, weights[begin]), begin[first], holders[first]
+        for a in range(0, len(begin), _WEIGHED):
+            n = holders[a : a + _WEIGHED]
+            column = np.repeat(np.arange(len(n)), n)
+            at = np.arange(len(column)) + np.repeat(begin[a : a + _WEIGHED] - (np.cumsum(n) - n), n)
+            holds = np.zeros((len(texts), len(n)))
+            holds[text[at], column] = 1
+            shared += (holds * total[a : a + _WEIGHED]) @ holds.T
+    np.fill_diagonal(shared, sizes)
+    return shared / np.maximum(sizes[:, None] + sizes - shared, 1e-9)
+
+
+def linked(ids: np.ndarray, close: np.ndarray) -> list[tuple[int, int]]:
+    """Each document with the first one that it reaches over close pairs, unless it is that one itself."""
+    apart, found = np.ones(len(ids), bool), []
+    for first in range(len(ids)):
+        if apart[first]:
+            apart[first], reached = False, np.array([first])
+            while len(reached):
+                reached = np.flatnonzero(close[reached].any(0) & apart)
+                apart[reached] = False
+                found += [(int(i), int(ids[first])) for i in ids[reached]]
     return found
 
 
-def candidate_pairs(signed: DataFrame) -> DataFrame:
-    """Pairs a, b of documents to verify, given doc_id, bands and sketch.
+def links(signed: DataFrame, texts: DataFrame, rarity: np.ndarray, least_similarity: float) -> DataFrame:
+    """Links a, b that join the similar documents, given doc_id and bands, and doc_id and text.
 
     Documents that share a band meet under the smallest id there, so that those who meet in many bands
     meet once. A large meeting is dealt into parts, and its first part joins each of the others.
@@ -168,45 +197,17 @@ def candidate_pairs(signed: DataFrame) -> DataFrame:
     leaders = met.groupBy("band").agg(F.min("doc_id").alias("leader"), F.count("*").alias("n")).filter("n > 1")
     members = stored(met.join(leaders.select("band", "leader"), "band").select("leader", "doc_id").distinct())
     sizes = stored(members.groupBy("leader").agg(F.count("*").alias("n")))  # so that a leader whom very many meet can be split below
-    pairs = members.join(sizes.filter("n = 2"), "leader").filter("doc_id != leader").select(F.col("doc_id").alias("a"), F.col("leader").alias("b"))
     last = (F.col("n") / PART_DOCS).cast("int")
     part = F.pmod(F.xxhash64("doc_id"), last + 1).cast("int")
     parts = F.when(part == 0, F.sequence(F.lit(0), last)).otherwise(F.array(part))
-    dealt = (
-        members.join(sizes.filter("n > 2"), "leader")
-        .select("doc_id", "leader", F.explode(parts).alias("part"))
-        .join(signed.select("doc_id", "sketch"), "doc_id")
-    )
-
-    def linked(meeting: pd.DataFrame) -> pd.DataFrame:
-        sketches = np.frombuffer(b"".join(meeting["sketch"]), np.uint8).reshape(len(meeting), -1)
-        return pd.DataFrame(forest(meeting["doc_id"].to_numpy(), sketches), columns=["a", "b"], dtype="int64")
-
-    return pairs.union(dealt.groupBy("leader", "part").applyInPandas(linked, "a long, b long")).filter("a != b").distinct()
-
-
-def similarity(one: str | Column, other: str | Column, rarity: np.ndarray) -> Column:
-    """Weighted Jaccard similarity of two text columns."""
-
-    def weighted(texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        text, hashes, counts, _ = shingles(texts)
-        return text, hashes, counts * rarity[(hashes % np.uint64(BUCKETS)).astype(np.int64)]
+    dealt = members.join(sizes, "leader").select("doc_id", "leader", F.explode(parts).alias("part"))
+    held = texts.join(members.select("doc_id").distinct(), "doc_id", "left_semi").distinct()
 
-    @F.pandas_udf("double")
-    def compared(ones: pd.Series, others: pd.Series) -> pd.Series:
-        ones, others = ones.fillna("").tolist(), others.fillna("").tolist()
-        out = np.zeros(len(ones))
-        for a, b in in_portions([x + y for x, y in zip(ones, others)], _PORTION_CHARS):
-            (t, h, w), (u, i, v) = weighted(ones[a:b]), weighted(others[a:b])
-            text, hashes, weights = np.concatenate([t, u]), np.concatenate([h, i]), np.concatenate([w, v])
-            order = np.lexsort((hashes, text))
-            text, hashes, weights = text[order], hashes[order], weights[order]
-            both = np.flatnonzero((text[1:] == text[:-1]) & (hashes[1:] == hashes[:-1]))
-            shared = np.bincount(text[both], np.minimum(weights[both], weights[both + 1]), b - a)
-            out[a:b] = shared / np.maximum(np.bincount(text, weights, b - a) - shared, 1e-9)
-        return pd.Series(out)
+    def compared(meeting: pd.DataFrame) -> pd.DataFrame:
+        close = similarities(meeting["text"].fillna("").tolist(), rarity) >= least_similarity
+        return pd.DataFrame(linked(meeting["doc_id"].to_numpy(), close), columns=["a", "b"], dtype="int64")
 
-    return compared(one, other)
+    return dealt.join(held, "doc_id").groupBy("leader", "part").applyInPandas(compared, "a long, b long").filter("a != b").distinct()
 
 
 def group_documents(docs: DataFrame, least_similarity: float = 0.8) -> DataFrame:
@@ -216,11 +217,8 @@ def group_documents(docs: DataFrame, least_similarity: float = 0.8) -> DataFrame
     # stored, so that both sides of the joins below are shuffled anew and a content with very many copies can be split
     contents = stored(signed.groupBy("content").agg(F.min("doc_id").alias("first_id")))
     first = signed.join(contents.select(F.col("first_id").alias("doc_id"), "content"), ["doc_id", "content"]).dropDuplicates(["doc_id"])
-    pairs = stored(candidate_pairs(stored(first.select("doc_id", "bands", "sketch"))))
     texts = docs.select(F.col("doc_id").cast("long"), "text")
-    sides = pairs.join(texts.toDF("a", "text_a"), "a").join(texts.toDF("b", "text_b"), "b")
-    links = sides.filter(similarity("text_a", "text_b", rarity) >= least_similarity).select("a", "b")
-    groups = connected(links)
+    groups = connected(links(stored(first.select("doc_id", "bands")), texts, rarity, least_similarity))
     own = signed.select("doc_id", "content").join(contents, "content").select("doc_id", "first_id")
     grouped = own.join(groups, own["first_id"] == groups["id"], "left").groupBy("doc_id").agg(
         F.min(F.coalesce("component_id", "first_id")).alias("component_id")

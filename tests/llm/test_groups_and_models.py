@@ -119,6 +119,33 @@ def test_near_duplicates_equal_brute_force(spark):
     assert near_duplicates.group_documents(docs.limit(0)).count() == 0
 
 
+def test_every_similar_pair_of_a_template_is_found(spark):
+    rng = random.Random(5)
+    template, texts = made_up_words(rng, 300), []
+    for _ in range(90):  # most pairs lie just below the threshold, some just above
+        words = list(template)
+        for at in rng.sample(range(300), 2):
+            words[at] = "".join(made_up_words(rng, 3))
+        texts.append(" ".join(words))
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    rarity = near_duplicates.document_frequencies(docs)
+    sets = []
+    for text in texts:
+        _, hashes, counts, _ = near_duplicates.shingles([text])
+        sets.append({h: n * float(rarity[h % near_duplicates.BUCKETS]) for h, n in zip(hashes.tolist(), counts.tolist())})
+
+    def alike(one, other):
+        shared = sum(min(w, other[h]) for h, w in one.items() if h in other)
+        return shared / (sum(one.values()) + sum(other.values()) - shared)
+
+    exact = np.array([[alike(a, b) for b in sets] for a in sets])
+    assert np.allclose(near_duplicates.similarities(texts, rarity), exact)
+    least = float(np.quantile(exact[np.triu_indices(90, 1)], 0.99))
+    wanted = components(range(90), np.argwhere(exact >= least).tolist())
+    assert 45 < len(set(wanted.values())) < 90
+    assert {r.doc_id: r.component_id for r in near_duplicates.group_documents(docs, least).collect()} == wanted
+
+
 def test_samples_agree_as_often_as_sets_are_similar():
     hashes = near_duplicates.mixed(np.arange(3000, dtype=np.uint64))
     weights = np.random.default_rng(0).uniform(1, 9, 3000)
