@@ -30,8 +30,8 @@ SHINGLE_WORDS = 5
 BANDS, ROWS = 16, 4
 #: Document frequencies are counted in so many buckets of hashed shingles, whatever the size of the corpus.
 BUCKETS = 1 << 16
-#: Documents compared with each other in one task; larger meetings are dealt out, each part with the first one.
-PART_DOCS = 1024
+#: Documents and characters of a part. Larger meetings are dealt into parts, and every two parts meet in one task.
+PART_DOCS, PART_CHARS = 1024, 1 << 22
 _PORTION_CHARS = 300_000
 #: Sets of documents whose common shingles are weighed at once.
 _WEIGHED = 2048
@@ -119,7 +119,7 @@ def samples(text: np.ndarray, hashes: np.ndarray, weights: np.ndarray) -> tuple[
 
 
 def signatures(docs: DataFrame, rarity: np.ndarray) -> DataFrame:
-    """doc_id, content (a digest of the words) and bands of documents with words."""
+    """doc_id, content (a digest of the words), chars and bands of documents with words."""
 
     def signed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -130,9 +130,10 @@ def signatures(docs: DataFrame, rarity: np.ndarray) -> DataFrame:
                 wide = found.astype(np.uint64).reshape(len(found), BANDS, ROWS)
                 keys = mixed((wide * _ORDER[:ROWS]).sum(2) + np.arange(BANDS, dtype=np.uint64)).view(np.int64)
                 ids, content = batch["doc_id"].to_numpy()[a:b][held], [digests[t] for t in held]
-                yield pd.DataFrame({"doc_id": ids, "content": content, "bands": list(keys)})
+                chars = [len(texts[a + t]) for t in held]
+                yield pd.DataFrame({"doc_id": ids, "content": content, "chars": chars, "bands": list(keys)})
 
-    schema = "doc_id long, content binary, bands array<long>"
+    schema = "doc_id long, content binary, chars long, bands array<long>"
     return docs.filter("doc_id is not null").select(F.col("doc_id").cast("long"), "text").mapInPandas(signed, schema)
 
 
@@ -188,26 +189,29 @@ def linked(ids: np.ndarray, close: np.ndarray) -> list[tuple[int, int]]:
 
 
 def links(signed: DataFrame, texts: DataFrame, rarity: np.ndarray, least_similarity: float) -> DataFrame:
-    """Links a, b that join the similar documents, given doc_id and bands, and doc_id and text.
+    """Links a, b that join the similar documents, given doc_id, chars and bands, and doc_id and text.
 
     Documents that share a band meet under the smallest id there, so that those who meet in many bands
-    meet once. A large meeting is dealt into parts, and its first part joins each of the others.
+    meet once. A large meeting is dealt into parts, and each part joins each of the others, so that no two
+    documents miss each other; the work grows with the square of the meeting.
     """
-    met = signed.select("doc_id", F.explode("bands").alias("band"))
+    met = signed.select("doc_id", "chars", F.explode("bands").alias("band"))
     leaders = met.groupBy("band").agg(F.min("doc_id").alias("leader"), F.count("*").alias("n")).filter("n > 1")
-    members = stored(met.join(leaders.select("band", "leader"), "band").select("leader", "doc_id").distinct())
-    sizes = stored(members.groupBy("leader").agg(F.count("*").alias("n")))  # so that a leader whom very many meet can be split below
-    last = (F.col("n") / PART_DOCS).cast("int")
+    members = stored(met.join(leaders.select("band", "leader"), "band").select("leader", "doc_id", "chars").distinct())
+    # stored, so that a leader whom very many meet can be split below
+    sizes = stored(members.groupBy("leader").agg(F.count("*").alias("n"), F.sum("chars").alias("all_chars")))
+    last = F.greatest(F.col("n") / PART_DOCS, F.col("all_chars") / PART_CHARS).cast("int")
     part = F.pmod(F.xxhash64("doc_id"), last + 1).cast("int")
-    parts = F.when(part == 0, F.sequence(F.lit(0), last)).otherwise(F.array(part))
-    dealt = members.join(sizes, "leader").select("doc_id", "leader", F.explode(parts).alias("part"))
+    others = F.filter(F.sequence(F.lit(0), last), lambda other: (other != part) | (last == 0))
+    both = F.transform(others, lambda other: F.array(F.least(part, other), F.greatest(part, other)))
+    dealt = members.join(sizes, "leader").select("doc_id", "leader", F.explode(both).alias("parts"))
     held = texts.join(members.select("doc_id").distinct(), "doc_id", "left_semi").distinct()
 
     def compared(meeting: pd.DataFrame) -> pd.DataFrame:
         close = similarities(meeting["text"].fillna("").tolist(), rarity) >= least_similarity
         return pd.DataFrame(linked(meeting["doc_id"].to_numpy(), close), columns=["a", "b"], dtype="int64")
 
-    return dealt.join(held, "doc_id").groupBy("leader", "part").applyInPandas(compared, "a long, b long").filter("a != b").distinct()
+    return dealt.join(held, "doc_id").groupBy("leader", "parts").applyInPandas(compared, "a long, b long").filter("a != b").distinct()
 
 
 def group_documents(docs: DataFrame, least_similarity: float = 0.8) -> DataFrame:
@@ -218,7 +222,7 @@ def group_documents(docs: DataFrame, least_similarity: float = 0.8) -> DataFrame
     contents = stored(signed.groupBy("content").agg(F.min("doc_id").alias("first_id")))
     first = signed.join(contents.select(F.col("first_id").alias("doc_id"), "content"), ["doc_id", "content"]).dropDuplicates(["doc_id"])
     texts = docs.select(F.col("doc_id").cast("long"), "text")
-    groups = connected(links(stored(first.select("doc_id", "bands")), texts, rarity, least_similarity))
+    groups = connected(links(stored(first.select("doc_id", "chars", "bands")), texts, rarity, least_similarity))
     own = signed.select("doc_id", "content").join(contents, "content").select("doc_id", "first_id")
     grouped = own.join(groups, own["first_id"] == groups["id"], "left").groupBy("doc_id").agg(
         F.min(F.coalesce("component_id", "first_id")).alias("component_id")

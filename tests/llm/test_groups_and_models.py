@@ -119,7 +119,9 @@ def test_near_duplicates_equal_brute_force(spark):
     assert near_duplicates.group_documents(docs.limit(0)).count() == 0
 
 
-def test_every_similar_pair_of_a_template_is_found(spark):
+@pytest.mark.parametrize("part_docs", [1024, 8])
+def test_every_similar_pair_of_a_template_is_found(spark, monkeypatch, part_docs):
+    monkeypatch.setattr(near_duplicates, "PART_DOCS", part_docs)
     rng = random.Random(5)
     template, texts = made_up_words(rng, 300), []
     for _ in range(90):  # most pairs lie just below the threshold, some just above
