@@ -121,6 +121,8 @@ def blocks(html: str) -> list[tuple[Element, str]]:
                     node = element.parent or root
                     break
             continue
+        if name in ("svg", "math") and tag[3].endswith("/"):
+            continue
         if name in _RAW_END:
             end = _RAW_END[name].search(html, at)
             at = end.end() if end else len(html)
