@@ -5,7 +5,8 @@ comma and one per hundred characters up to three. The parent gets all, the eleme
 half, and those further up less. An element's sum is discounted by the share of its text
 that lies in links. The best element is kept with those siblings that score well beside
 it; menus, headers, footers, sidebars, notices, adverts, forms and reader comments are
-left out wherever they stand.
+left out wherever they stand. An element that only its class, id or role names so is kept if
+it wraps the page's article or most of its text.
 
 Null, empty and text-free pages give an empty text. Unclosed and stray tags are tolerated.
 """
@@ -13,6 +14,7 @@ Null, empty and text-free pages give an empty text. Unclosed and stray tags are
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 from html import unescape
 
@@ -34,6 +36,8 @@ ASIDE_WORDS = [
     "cookie", "cookies", "disqus", "footer", "menu", "modal", "nav", "navbar", "navigation", "newsletter", "notice", "popup", "promo",
     "related", "replies", "share", "sharing", "sidebar", "signup", "social", "sponsor", "sponsored", "subscribe", "widget",
 ]
+#: Of these words, those for what readers add, which can be longer than the main text.
+READER_WORDS = ["comment", "comments", "disqus", "replies"]
 #: Elements that end an open one of the same group.
 ENDS = {"p": ["p"], "li": ["li"], "dt": ["dt", "dd"], "dd": ["dt", "dd"], "tr": ["tr", "td", "th"], "td": ["td", "th"], "th": ["td", "th"]}
 #: Siblings need this share of the best element's score.
@@ -42,17 +46,22 @@ SIBLING_SHARE = 0.2
 _TAG = re.compile(r"<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>|<[!?/][^>]*>", re.DOTALL)
 _NAMED = re.compile(r"""\b(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s>]+)""", re.IGNORECASE)
 _RAW_END = {tag: re.compile(rf"</{tag}\b[^>]*>", re.IGNORECASE) for tag in RAW}
-_IN_LINE, _VOID, _ASIDE, _WORDS = set(INLINE), set(VOID), set(ASIDE), set(ASIDE_WORDS)
+_IN_LINE, _VOID, _ASIDE, _WORDS, _READERS = set(INLINE), set(VOID), set(ASIDE), set(ASIDE_WORDS), set(READER_WORDS)
 
 
 class Element:
-    """An element with its points, and the characters of text and of linked text below it."""
+    """An element with its points, and the characters of text and of linked text below it.
 
-    __slots__ = ("aside", "linked", "parent", "points", "size", "tag")
+    `words` are those that call it an aside, `depth` counts the elements around it that have such words, and
+    `holds` tells whether an article or main element is below it.
+    """
 
-    def __init__(self, tag: str, parent: Element | None, aside: bool) -> None:
-        self.tag, self.parent, self.aside = tag, parent, aside
-        self.points, self.size, self.linked = 0.0, 0, 0
+    __slots__ = ("aside", "depth", "holds", "linked", "parent", "points", "size", "tag", "words")
+
+    def __init__(self, tag: str, parent: Element | None, aside: bool, words: set[str]) -> None:
+        self.tag, self.parent, self.aside, self.words = tag, parent, aside, words
+        self.depth = parent.depth + bool(parent.words) if parent else 0
+        self.points, self.size, self.linked, self.holds = 0.0, 0, 0, False
 
     def above(self) -> Iterator[Element]:
         node: Element | None = self
@@ -65,22 +74,47 @@ class Element:
         return self.points * (1 - self.linked / max(self.size, 1))
 
 
-def _is_aside(tag: str, attributes: str, parent: Element) -> bool:
+def _is_aside(tag: str, parent: Element) -> bool:
     if parent.aside or tag in _ASIDE:
         return True
-    if tag == "header":
-        return not any(e.tag in ("article", "main") for e in parent.above())
-    if not attributes or tag in ("html", "body", "article", "main"):
-        return False
-    return any(_WORDS & set(re.split(r"[^a-z]+", value.lower())) for value in _NAMED.findall(attributes))
+    return tag == "header" and not any(e.tag in ("article", "main") for e in parent.above())
+
+
+def _aside_words(tag: str, attributes: str) -> set[str]:
+    if not attributes or tag in ("html", "body", "article", "main", "header"):
+        return set()
+    return {word for value in _NAMED.findall(attributes) for word in re.split(r"[^a-z]+", value.lower()) if word in _WORDS}
+
+
+def _leave_out_named(elements: list[Element], unlinked_at: Counter[int]) -> None:
+    """Mark elements as aside by their words, but for those around the page's article or most of its unlinked text.
+
+    `unlinked_at` has the characters of unlinked text by the number of elements with such words around it. An element
+    with an article is still an aside if another article, or more text than its own, stands in fewer or as many as itself.
+    """
+    articles = {id(e): e.depth for e in elements if not e.aside and (e.tag == "article" or e.tag == "main" and not e.holds)}
+    articles_at, outermost = Counter(articles.values()), min(articles.values(), default=0)
+    whole = elements[0].size - elements[0].linked
+    for e in elements[1:]:
+        if e.words and not e.aside:
+            unlinked = e.size - e.linked
+            most = unlinked == whole > 0 if e.words & _READERS else 2 * unlinked > whole
+            if most:  # an advert can be longer than the article beside it
+                around = sum(id(outer) in articles for outer in e.above())
+                most = around == sum(n for depth, n in articles_at.items() if depth <= e.depth)
+            beside = sum(n for depth, n in unlinked_at.items() if depth <= e.depth)
+            e.aside = not (most or e.holds and e.depth < outermost and beside <= unlinked)
+        e.aside = e.aside or e.parent.aside
 
 
 def blocks(html: str) -> list[tuple[Element, str]]:
-    """Text blocks outside of what is left out, in page order, with their elements. Points are given on the way."""
-    root = Element("", None, False)
+    """Text blocks outside of what is left out, in page order, with their elements, which have their points."""
+    root = Element("", None, False, set())
+    elements = [root]
     node, at, link = root, 0, 0
     parts: list[str] = []
     found: list[tuple[Element, str]] = []
+    unlinked_at: Counter[int] = Counter()
     linked = 0
 
     def close_block() -> None:
@@ -89,10 +123,7 @@ def blocks(html: str) -> list[tuple[Element, str]]:
         parts.clear()
         if text and not node.aside:
             found.append((node, text))
-            points = 1 + text.count(",") + min(len(text) / 100, 3)
-            container = node if node.tag in ("", "body", "article", "main", "section", "div", "td") else node.parent or node
-            for level, element in enumerate(container.above()):
-                element.points += points / (1 if not level else 2 if level == 1 else 3 * level)
+            unlinked_at[node.depth + bool(node.words)] += len(text) - min(linked, len(text))
             for element in node.above():
                 element.size += len(text)
                 element.linked += min(linked, len(text))
@@ -130,8 +161,24 @@ def blocks(html: str) -> list[tuple[Element, str]]:
         if node.tag in ENDS.get(name, ()) or node.tag == "p":
             node = node.parent or root
         if name not in _VOID and not tag[3].endswith("/"):
-            node = Element(name, node, _is_aside(name, tag[3], node))
+            node = Element(name, node, _is_aside(name, node), _aside_words(name, tag[3]))
+            elements.append(node)
+            if name in ("article", "main") and not node.aside:
+                for element in node.parent.above():
+                    element.holds = True
     close_block()
+    _leave_out_named(elements, unlinked_at)
+    for element in elements:
+        if element.aside and not element.parent.aside:
+            for outer in element.parent.above():
+                outer.size -= element.size
+                outer.linked -= element.linked
+    found = [(node, text) for node, text in found if not node.aside]
+    for node, text in found:
+        points = 1 + text.count(",") + min(len(text) / 100, 3)
+        container = node if node.tag in ("", "body", "article", "main", "section", "div", "td") else node.parent or node
+        for level, element in enumerate(container.above()):
+            element.points += points / (1 if not level else 2 if level == 1 else 3 * level)
     return found
 
 
