@@ -3,8 +3,9 @@
 Every block of text gives points to the elements around it: one for being there, one per
 comma and one per hundred characters up to three. The parent gets all, the element above
 half, and those further up less. An element's sum is discounted by the share of its text
-that lies in links. The best element is kept with those siblings that score well beside
-it; menus, headers, footers, sidebars, notices, adverts, forms and reader comments are
+that lies in links. The best element is kept with all of the article, main or other content
+element around it but blocks that are mostly links. Without such an element, its siblings are
+kept that score well beside it, or are headings, paragraphs or list items; menus, headers, footers, sidebars, notices, adverts, forms and reader comments are
 left out wherever they stand. An element that only its class, id or role names so is kept if
 it wraps the page's article or most of its text.
 
@@ -40,26 +41,32 @@ ASIDE_WORDS = [
 READER_WORDS = ["comment", "comments", "disqus", "replies"]
 #: Elements that end an open one of the same group.
 ENDS = {"p": ["p"], "li": ["li"], "dt": ["dt", "dd"], "dd": ["dt", "dd"], "tr": ["tr", "td", "th"], "td": ["td", "th"], "th": ["td", "th"]}
-#: Siblings need this share of the best element's score.
+#: Words in class, id or role of elements that hold the content of a page.
+CONTENT_WORDS = ["article", "content", "entry", "main", "post", "story"]
+#: Blocks that are kept beside the best element, whatever their length.
+PLAIN = ["p", "li", "h1", "h2", "h3", "h4", "h5", "h6", "blockquote", "pre"]
+#: Other siblings need this share of the best element's score.
 SIBLING_SHARE = 0.2
 
 _TAG = re.compile(r"<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>|<[!?/][^>]*>", re.DOTALL)
 _NAMED = re.compile(r"""\b(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s>]+)""", re.IGNORECASE)
 _RAW_END = {tag: re.compile(rf"</{tag}\b[^>]*>", re.IGNORECASE) for tag in RAW}
 _IN_LINE, _VOID, _ASIDE, _WORDS, _READERS = set(INLINE), set(VOID), set(ASIDE), set(ASIDE_WORDS), set(READER_WORDS)
+_CONTENT, _PLAIN = set(CONTENT_WORDS), set(PLAIN)
 
 
 class Element:
     """An element with its points, and the characters of text and of linked text below it.
 
     `words` are those that call it an aside, `depth` counts the elements around it that have such words, and
-    `holds` tells whether an article or main element is below it.
+    `holds` tells whether an article or main element is below it. `content` tells whether it is one itself or is named so.
     """
 
-    __slots__ = ("aside", "depth", "holds", "linked", "parent", "points", "size", "tag", "words")
+    __slots__ = ("aside", "content", "depth", "holds", "linked", "parent", "points", "size", "tag", "words")
 
     def __init__(self, tag: str, parent: Element | None, aside: bool, words: set[str]) -> None:
-        self.tag, self.parent, self.aside, self.words = tag, parent, aside, words
+        self.tag, self.parent, self.aside, self.words = tag, parent, aside, words & _WORDS
+        self.content = tag in ("article", "main") or tag in ("div", "section") and bool(words & _CONTENT)
         self.depth = parent.depth + bool(parent.words) if parent else 0
         self.points, self.size, self.linked, self.holds = 0.0, 0, 0, False
 
@@ -80,10 +87,10 @@ def _is_aside(tag: str, parent: Element) -> bool:
     return tag == "header" and not any(e.tag in ("article", "main") for e in parent.above())
 
 
-def _aside_words(tag: str, attributes: str) -> set[str]:
+def _named_words(tag: str, attributes: str) -> set[str]:
     if not attributes or tag in ("html", "body", "article", "main", "header"):
         return set()
-    return {word for value in _NAMED.findall(attributes) for word in re.split(r"[^a-z]+", value.lower()) if word in _WORDS}
+    return {word for value in _NAMED.findall(attributes) for word in re.split(r"[^a-z]+", value.lower())}
 
 
 def _leave_out_named(elements: list[Element], unlinked_at: Counter[int]) -> None:
@@ -107,13 +114,13 @@ def _leave_out_named(elements: list[Element], unlinked_at: Counter[int]) -> None
         e.aside = e.aside or e.parent.aside
 
 
-def blocks(html: str) -> list[tuple[Element, str]]:
-    """Text blocks outside of what is left out, in page order, with their elements, which have their points."""
+def blocks(html: str) -> list[tuple[Element, str, bool]]:
+    """Text blocks outside of what is left out, in page order: element, which has its points, text, and if mostly links."""
     root = Element("", None, False, set())
     elements = [root]
     node, at, link = root, 0, 0
     parts: list[str] = []
-    found: list[tuple[Element, str]] = []
+    found: list[tuple[Element, str, bool]] = []
     unlinked_at: Counter[int] = Counter()
     linked = 0
 
@@ -122,7 +129,7 @@ def blocks(html: str) -> list[tuple[Element, str]]:
         text = " ".join("".join(parts).split())
         parts.clear()
         if text and not node.aside:
-            found.append((node, text))
+            found.append((node, text, 2 * linked > len(text)))
             unlinked_at[node.depth + bool(node.words)] += len(text) - min(linked, len(text))
             for element in node.above():
                 element.size += len(text)
@@ -161,7 +168,7 @@ def blocks(html: str) -> list[tuple[Element, str]]:
         if node.tag in ENDS.get(name, ()) or node.tag == "p":
             node = node.parent or root
         if name not in _VOID and not tag[3].endswith("/"):
-            node = Element(name, node, _is_aside(name, node), _aside_words(name, tag[3]))
+            node = Element(name, node, _is_aside(name, node), _named_words(name, tag[3]))
             elements.append(node)
             if name in ("article", "main") and not node.aside:
                 for element in node.parent.above():
@@ -173,8 +180,8 @@ def blocks(html: str) -> list[tuple[Element, str]]:
             for outer in element.parent.above():
                 outer.size -= element.size
                 outer.linked -= element.linked
-    found = [(node, text) for node, text in found if not node.aside]
-    for node, text in found:
+    found = [block for block in found if not block[0].aside]
+    for node, text, _ in found:
         points = 1 + text.count(",") + min(len(text) / 100, 3)
         container = node if node.tag in ("", "body", "article", "main", "section", "div", "td") else node.parent or node
         for level, element in enumerate(container.above()):
@@ -183,16 +190,27 @@ def blocks(html: str) -> list[tuple[Element, str]]:
 
 
 def main_text(html: str) -> str:
-    """The text of the best element and its good siblings, its blocks joined by spaces."""
+    """The text of the best element and of what belongs to it, its blocks joined by spaces."""
     found = blocks(html)
     if not found:
         return ""
-    elements = {id(e): e for node, _ in found for e in node.above() if e.tag not in ("p", "li", "b") or e.parent is None}
+    elements = {id(e): e for node, _, _ in found for e in node.above() if e.tag not in ("p", "li", "b") or e.parent is None}
     best = max(elements.values(), key=lambda e: e.score)
-    kept = {
-        id(e) for e in elements.values() if e is best or e.parent is best.parent and e.parent and e.score >= SIBLING_SHARE * best.score
-    }
-    return " ".join(text for node, text in found if any(id(e) in kept for e in node.above()))
+    around = [e for e in best.above() if e.content]
+    whole = next((e for e in reversed(around) if e.tag in ("article", "main")), around[-1] if around else None)
+    kept = {id(best)}
+    if not whole:
+        kept |= {id(e) for e in elements.values() if e.parent and e.parent is best.parent and e.score >= SIBLING_SHARE * best.score}
+
+    def belongs(node: Element, links: bool) -> bool:
+        above = list(node.above())
+        if any(id(e) in kept for e in above):
+            return True
+        if links:
+            return False
+        return whole in above if whole else any(e.tag in _PLAIN and e.parent is best.parent for e in above)
+
+    return " ".join(text for node, text, links in found if belongs(node, links))
 
 
 def extract(html: str | Column) -> Column:
