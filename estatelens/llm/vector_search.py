@@ -20,8 +20,8 @@ from pyspark.sql import functions as F
 
 GROUP_ROWS = 8192
 GROUP_QUERIES = 1024
-#: List entries read per dimension before the first look at the bound.
-FIRST_DEPTH = 32
+#: List entries read per dimension before the first look at the bound; each further look doubles them.
+FIRST_DEPTH = 2
 
 
 def usable(vector: str | Column) -> Column:
@@ -41,29 +41,20 @@ class SortedLists:
 
     def top(self, query: np.ndarray, own: int, k: int) -> tuple[np.ndarray, np.ndarray]:
         """Positions and scores of the k best vectors whose id is not `own`."""
-        rows, depth = len(self.ids), FIRST_DEPTH
-        up = query > 0
+        rows, start, depth = len(self.ids), 0, min(FIRST_DEPTH, len(self.ids))
+        up, seen, scores = query > 0, self.ids == own, np.full(len(self.ids), -np.inf)
         while True:
-            whole = depth * len(query) >= rows
-            if whole:
-                seen = np.arange(rows)
-            else:
-                ends = np.where(up, self.order[: -depth - 1 : -1], self.order[:depth])
-                seen = np.unique(ends)
-            seen = seen[self.ids[seen] != own]
-            scores = self.vectors[seen] @ query
-            if len(seen) > k:
-                least = np.partition(scores, -k)[-k]
-                kept = np.flatnonzero(scores >= least)
+            read = np.zeros(rows, bool)
+            read[np.where(up, self.order[rows - depth : rows - start], self.order[start:depth])] = True
+            new = np.flatnonzero(read & ~seen)
+            seen[new], scores[new] = True, self.vectors[new] @ query
+            least = np.partition(scores, -k)[-k] if k <= rows else -np.inf
+            bound = query @ np.where(up, self.values[rows - depth], self.values[depth - 1])
+            if least > bound or seen.all():
+                kept = np.flatnonzero((scores >= least) & (scores > -np.inf))
                 best = kept[np.argsort(-scores[kept], kind="stable")][:k]
-            else:
-                best = np.argsort(-scores, kind="stable")
-            if whole:
-                return seen[best], scores[best]
-            bound = query @ np.where(up, self.values[-depth], self.values[depth - 1])
-            if len(best) == k and scores[best[-1]] > bound:
-                return seen[best], scores[best]
-            depth *= 4
+                return best, scores[best]
+            start, depth = depth, min(2 * depth, rows)
 
 
 def top_k(vectors: DataFrame, queries: DataFrame, k: int, *, scale: float = 256.0) -> DataFrame:

@@ -91,6 +91,30 @@ def test_threshold_search_stops_early_with_the_right_answer():
         assert lists.ids[at].tolist() == best and found.tolist() == scores[best].tolist()
 
 
+class CountedRows:
+    """Vectors that count how many of them are read."""
+
+    def __init__(self, vectors):
+        self.vectors, self.read = vectors, 0
+
+    def __getitem__(self, at):
+        self.read += len(at)
+        return self.vectors[at]
+
+
+def test_threshold_search_of_many_dimensions_leaves_most_vectors_unread():
+    rng = np.random.default_rng(3)
+    vectors = np.floor(rng.normal(size=(2000, 64)))
+    vectors[:, 0] = np.floor(rng.normal(size=2000) * 1000)
+    lists = vector_search.SortedLists(np.arange(2000), vectors)
+    lists.vectors = CountedRows(vectors)
+    own = int(vectors[:, 0].argmax())
+    at, _ = lists.top(vectors[own], own, 5)
+    scores = vectors @ vectors[own]
+    assert at.tolist() == [i for i in np.lexsort((np.arange(2000), -scores)) if i != own][:5]
+    assert lists.vectors.read < 1000
+
+
 def made_up_words(rng, count, syllables=("ka", "lo", "mi", "ter", "su", "ven", "dra", "po")):
     return ["".join(rng.choices(syllables, k=rng.randint(1, 4))) for _ in range(count)]
 
