@@ -13,6 +13,9 @@ from pyspark.sql import functions as F
 
 from estatelens.llm import (
     byte_bpe,
+    chunk_fingerprints,
+    collocations,
+    fill_in_middle,
     main_text,
     near_duplicates,
     packing,
@@ -141,3 +144,24 @@ def vector_groups(spark: SparkSession, folder: str) -> DataFrame:
 def document_groups(spark: SparkSession, folder: str) -> DataFrame:
     """The near-duplicate group of every document, and whether it is the one to keep."""
     return near_duplicates.group_documents(read_table(spark, folder, "documents"), LEAST_SIMILARITY)
+
+
+def rearranged_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document rearranged for filling in its middle: where it was cut, digests of the result and of the text rebuilt from it."""
+    docs = read_table(spark, folder, "documents")
+    key = F.concat(F.lit("1:"), F.col("doc_id").cast("string"))
+    done = docs.select("doc_id", fill_in_middle.rearrange("text", key).alias("done")).select("doc_id", "done.*")
+    return done.select(
+        "doc_id", "n", "form", "prefix_chars", "middle_chars", F.sha2("output", 256).alias("output_sha256"),
+        F.sha2(fill_in_middle.restore("output", "form"), 256).alias("restored_sha256"),
+    )
+
+
+def document_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's fingerprint, against those of its half replaced text and of the next document."""
+    return chunk_fingerprints.compare_edits(read_table(spark, folder, "documents"))
+
+
+def phrase_collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """The 2000 phrases of each language that stand together most beyond chance."""
+    return collocations.mine(read_table(spark, folder, "documents"))
