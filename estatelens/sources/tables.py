@@ -4,8 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-# Declared schemas of the input tables; streaming readers need them and batch
-# readers use them to project exactly the expected columns.
+# Declared schemas of the input tables, for batch and streaming readers alike.
 SCHEMAS: dict[str, str] = {
     "crawl_requests": "run_id string, request_no int, city string, max_pages int, "
     "max_listings int, requested_at timestamp_ntz",
@@ -33,7 +32,6 @@ def table_path(folder: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """Read table ``name`` from ``folder`` and project its declared columns."""
-    df = spark.read.parquet(table_path(folder, name))
-    cols = [c.strip().split(" ")[0] for c in SCHEMAS[name].split(", ")] if name in SCHEMAS else df.columns
-    return df.select(*cols)
+    """Read table ``name`` from ``folder`` with its declared schema; tables without one keep their own."""
+    reader = spark.read.schema(SCHEMAS[name]) if name in SCHEMAS else spark.read
+    return reader.parquet(table_path(folder, name))

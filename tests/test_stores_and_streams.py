@@ -3,6 +3,7 @@
 import datetime as dt
 import random
 
+import pytest
 from pyspark.sql import functions as F
 
 from estatelens.operators.records import clean_listings, current_listings, price_changes
@@ -95,6 +96,41 @@ def test_property_store_reruns_are_idempotent(spark, scratch):
     assert _sorted(property_store.history(spark, store, 3)) == _sorted(price_changes(clean))
 
 
+def test_small_loads_read_only_their_buckets(spark, scratch):
+    recs, store = _records(spark, seed=10), f"{scratch}/store"
+    property_store.load_records(spark, store, recs.where("record_id < 200"), 1)
+    buckets = {path.split("bucket=")[1].split("/")[0] for path in property_store.read_store(spark, store, "records", 2).inputFiles()}
+    assert len(buckets) > 2
+    one = property_store.read_store(spark, store, "records", 2, [int(min(buckets))])
+    scanned = one._jdf.queryExecution().executedPlan().toString()
+    assert one.count() > 0 and "PartitionFilters" in scanned and "bucket" in scanned.split("PartitionFilters")[1].split("]")[0]
+
+
+def test_compaction_changes_no_result(spark, scratch):
+    recs, store = _records(spark, seed=12), f"{scratch}/store"
+    parts = [recs.where(F.col("record_id") % 4 == i) for i in (2, 0, 3, 1)]
+    for seq, part in enumerate(parts[:2], 1):
+        property_store.load_records(spark, store, part, seq)
+
+    def tables(seq):
+        return _sorted(property_store.properties(spark, store, seq)), _sorted(property_store.history(spark, store, seq))
+
+    before, first = tables(2), tables(1)
+    property_store.compact(spark, store, 2)
+    assert (tables(2), tables(1)) == (before, first)
+    with pytest.raises(RuntimeError):
+        property_store.load_records(spark, store, parts[1], 2)
+    property_store.load_records(spark, store, parts[2], 3)
+    property_store.compact(spark, store, 3)
+    log = property_store.load_records(spark, store, recs, 4).first()
+    clean = clean_listings(recs)
+    assert tables(4) == (_sorted(current_listings(clean)), _sorted(price_changes(clean)))
+    last = parts[3].dropDuplicates(["record_id"])
+    assert (log.n_input, log.n_new) == (recs.count(), last.count())
+    assert log.n_without_price == last.where("price is null").count() and log.n_without_city == last.where("city is null").count()
+    assert log.max_ingested_at == last.agg(F.max("ingested_at")).first()[0]
+
+
 def test_json_export_round_trip(spark, scratch):
     recs = _records(spark, n=50).select(*[c for c in COLS if c not in ("record_id", "batch_id", "ingested_at")])
     recs = recs.withColumn("title", F.lit("Παλαιά Πόλη — \"quoted\""))
