@@ -4,12 +4,14 @@ Every block of text gives points to the elements around it: one for being there,
 comma and one per hundred characters up to three. The parent gets all, the element above
 half, and those further up less. An element's sum is discounted by the share of its text
 that lies in links. The best element is kept with all of the article, main or other content
-element around it but blocks that are mostly links. Without such an element, its siblings are
-kept that score well beside it, or are headings, paragraphs or list items; menus, headers, footers, sidebars, notices, adverts, forms and reader comments are
-left out wherever they stand. An element that only its class, id or role names so is kept if
-it wraps the page's article or most of its text.
-
-Null, empty and text-free pages give an empty text. Unclosed and stray tags are tolerated.
+element around it, but for lists and groups of links. Without such an element, its siblings are
+kept with it, but for what is mostly links and scores low. Menus, headers, footers, sidebars, notices, adverts,
+forms and reader comments are left out wherever they stand. An element that only its class, id or role
+names so is kept if it wraps the page's article or most of its text. A name such as "social-housing", in which
+another word changes the meaning, counts only for an element that is mostly links.
+
+Null, empty and text-free pages give an empty text; repeated pages give the same text each. Unclosed
+and stray tags are tolerated, an unclosed quote ends with its tag, and deep nesting takes no more time than flat text.
 """
 
 from __future__ import annotations
@@ -18,6 +20,8 @@ import re
 from collections import Counter
 from collections.abc import Iterator
 from html import unescape
+from itertools import islice
+from typing import NamedTuple
 
 import pandas as pd
 from pyspark.sql import Column
@@ -39,36 +43,52 @@ ASIDE_WORDS = [
 ]
 #: Of these words, those for what readers add, which can be longer than the main text.
 READER_WORDS = ["comment", "comments", "disqus", "replies"]
+#: Words that say only where such an element stands or what shape it has.
+SHAPE_WORDS = [
+    "area", "articles", "bar", "block", "bottom", "box", "button", "buttons", "container", "content", "footer", "form", "global", "header",
+    "icons", "inner", "left", "links", "list", "main", "media", "outer", "page", "panel", "posts", "right", "section", "site",
+    "slot", "stories", "thread", "top", "unit", "wrap", "wrapper",
+]
 #: Elements that end an open one of the same group.
 ENDS = {"p": ["p"], "li": ["li"], "dt": ["dt", "dd"], "dd": ["dt", "dd"], "tr": ["tr", "td", "th"], "td": ["td", "th"], "th": ["td", "th"]}
 #: Words in class, id or role of elements that hold the content of a page.
 CONTENT_WORDS = ["article", "content", "entry", "main", "post", "story"]
-#: Blocks that are kept beside the best element, whatever their length.
-PLAIN = ["p", "li", "h1", "h2", "h3", "h4", "h5", "h6", "blockquote", "pre"]
-#: Other siblings need this share of the best element's score.
+#: Blocks of an article that may be one link, as a title often is.
+PLAIN = ["p", "h1", "h2", "h3", "h4", "h5", "h6", "blockquote", "pre", "figcaption"]
+#: Siblings that are mostly links need this share of the best element's score.
 SIBLING_SHARE = 0.2
+#: Elements above a block that get points from it.
+LEVELS = 8
 
-_TAG = re.compile(r"<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>|<[!?/][^>]*>", re.DOTALL)
+_TAG = re.compile(r"<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"(?=[\s/>])|'[^']*'(?=[\s/>]))*+|[^>]*)>|<[!?/][^>]*>", re.DOTALL)
 _NAMED = re.compile(r"""\b(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s>]+)""", re.IGNORECASE)
 _RAW_END = {tag: re.compile(rf"</{tag}\b[^>]*>", re.IGNORECASE) for tag in RAW}
 _IN_LINE, _VOID, _ASIDE, _WORDS, _READERS = set(INLINE), set(VOID), set(ASIDE), set(ASIDE_WORDS), set(READER_WORDS)
-_CONTENT, _PLAIN = set(CONTENT_WORDS), set(PLAIN)
+_CONTENT, _PLAIN, _SHAPES = set(CONTENT_WORDS), set(PLAIN), set(SHAPE_WORDS)
+
+
+class Names(NamedTuple):
+    """What class, id and role say of an element: words that call it an aside, whether others might, and if it holds content."""
+
+    aside: set[str]
+    perhaps: bool
+    content: bool
 
 
 class Element:
-    """An element with its points, and the characters of text and of linked text below it.
+    """An element with its points, its own text, and the characters of text and of linked text in and below it.
 
-    `words` are those that call it an aside, `depth` counts the elements around it that have such words, and
+    `names` come from its attributes, `depth` counts the elements around it that are called an aside, and
     `holds` tells whether an article or main element is below it. `content` tells whether it is one itself or is named so.
     """
 
-    __slots__ = ("aside", "content", "depth", "holds", "linked", "parent", "points", "size", "tag", "words")
+    __slots__ = ("aside", "content", "depth", "holds", "linked", "names", "own", "parent", "points", "size", "tag")
 
-    def __init__(self, tag: str, parent: Element | None, aside: bool, words: set[str]) -> None:
-        self.tag, self.parent, self.aside, self.words = tag, parent, aside, words & _WORDS
-        self.content = tag in ("article", "main") or tag in ("div", "section") and bool(words & _CONTENT)
-        self.depth = parent.depth + bool(parent.words) if parent else 0
-        self.points, self.size, self.linked, self.holds = 0.0, 0, 0, False
+    def __init__(self, tag: str, parent: Element | None, aside: bool, names: Names) -> None:
+        self.tag, self.parent, self.aside, self.names = tag, parent, aside, names
+        self.content = tag in ("article", "main") or tag in ("div", "section") and names.content
+        self.depth = parent.depth + bool(parent.names.aside) if parent else 0
+        self.points, self.own, self.size, self.linked, self.holds = 0.0, (0, 0), 0, 0, False
 
     def above(self) -> Iterator[Element]:
         node: Element | None = self
@@ -87,10 +107,22 @@ def _is_aside(tag: str, parent: Element) -> bool:
     return tag == "header" and not any(e.tag in ("article", "main") for e in parent.above())
 
 
-def _named_words(tag: str, attributes: str) -> set[str]:
+def _named(tag: str, attributes: str) -> Names:
     if not attributes or tag in ("html", "body", "article", "main", "header"):
-        return set()
-    return {word for value in _NAMED.findall(attributes) for word in re.split(r"[^a-z]+", value.lower())}
+        return Names(set(), False, False)
+    names = [set(filter(None, re.split(r"[^a-z]+", name))) for value in _NAMED.findall(attributes) for name in value.lower().split()]
+    aside = set().union(*(name & _WORDS for name in names if name <= _WORDS | _SHAPES))
+    return Names(aside, any(name & _WORDS for name in names), any(name & _CONTENT for name in names))
+
+
+def _add_up(elements: list[Element]) -> None:
+    """Count every element's text with that of the elements below it, which come later in the list."""
+    for e in elements:
+        e.size, e.linked = (0, 0) if e.aside else e.own
+    for e in reversed(elements[1:]):
+        e.parent.size += e.size
+        e.parent.linked += e.linked
+        e.parent.holds |= e.holds or e.tag in ("article", "main") and not e.aside
 
 
 def _leave_out_named(elements: list[Element], unlinked_at: Counter[int]) -> None:
@@ -103,20 +135,22 @@ def _leave_out_named(elements: list[Element], unlinked_at: Counter[int]) -> None
     articles_at, outermost = Counter(articles.values()), min(articles.values(), default=0)
     whole = elements[0].size - elements[0].linked
     for e in elements[1:]:
-        if e.words and not e.aside:
+        if e.names.aside and not e.aside:
             unlinked = e.size - e.linked
-            most = unlinked == whole > 0 if e.words & _READERS else 2 * unlinked > whole
+            most = unlinked == whole > 0 if e.names.aside & _READERS else 2 * unlinked > whole
             if most:  # an advert can be longer than the article beside it
                 around = sum(id(outer) in articles for outer in e.above())
                 most = around == sum(n for depth, n in articles_at.items() if depth <= e.depth)
             beside = sum(n for depth, n in unlinked_at.items() if depth <= e.depth)
             e.aside = not (most or e.holds and e.depth < outermost and beside <= unlinked)
+        elif e.names.perhaps and not e.holds:
+            e.aside = e.aside or 2 * e.linked > e.size
         e.aside = e.aside or e.parent.aside
 
 
-def blocks(html: str) -> list[tuple[Element, str, bool]]:
-    """Text blocks outside of what is left out, in page order: element, which has its points, text, and if mostly links."""
-    root = Element("", None, False, set())
+def blocks(html: str) -> tuple[list[Element], list[tuple[Element, str, bool]]]:
+    """All elements with their points, and the text blocks outside of what is left out: element, text, and if mostly links."""
+    root = Element("", None, False, Names(set(), False, False))
     elements = [root]
     node, at, link = root, 0, 0
     parts: list[str] = []
@@ -130,10 +164,8 @@ def blocks(html: str) -> list[tuple[Element, str, bool]]:
         parts.clear()
         if text and not node.aside:
             found.append((node, text, 2 * linked > len(text)))
-            unlinked_at[node.depth + bool(node.words)] += len(text) - min(linked, len(text))
-            for element in node.above():
-                element.size += len(text)
-                element.linked += min(linked, len(text))
+            unlinked_at[node.depth + bool(node.names.aside)] += len(text) - min(linked, len(text))
+            node.own = node.own[0] + len(text), node.own[1] + min(linked, len(text))
         linked = 0
 
     while at < len(html):
@@ -168,49 +200,39 @@ def blocks(html: str) -> list[tuple[Element, str, bool]]:
         if node.tag in ENDS.get(name, ()) or node.tag == "p":
             node = node.parent or root
         if name not in _VOID and not tag[3].endswith("/"):
-            node = Element(name, node, _is_aside(name, node), _named_words(name, tag[3]))
+            node = Element(name, node, _is_aside(name, node), _named(name, tag[3]))
             elements.append(node)
-            if name in ("article", "main") and not node.aside:
-                for element in node.parent.above():
-                    element.holds = True
     close_block()
+    _add_up(elements)
     _leave_out_named(elements, unlinked_at)
-    for element in elements:
-        if element.aside and not element.parent.aside:
-            for outer in element.parent.above():
-                outer.size -= element.size
-                outer.linked -= element.linked
+    _add_up(elements)
     found = [block for block in found if not block[0].aside]
     for node, text, _ in found:
         points = 1 + text.count(",") + min(len(text) / 100, 3)
         container = node if node.tag in ("", "body", "article", "main", "section", "div", "td") else node.parent or node
-        for level, element in enumerate(container.above()):
+        for level, element in enumerate(islice(container.above(), LEVELS)):
             element.points += points / (1 if not level else 2 if level == 1 else 3 * level)
-    return found
+    return elements, found
 
 
 def main_text(html: str) -> str:
     """The text of the best element and of what belongs to it, its blocks joined by spaces."""
-    found = blocks(html)
+    elements, found = blocks(html)
     if not found:
         return ""
-    elements = {id(e): e for node, _, _ in found for e in node.above() if e.tag not in ("p", "li", "b") or e.parent is None}
-    best = max(elements.values(), key=lambda e: e.score)
+    best = max((e for e in elements if e.size and e.tag not in ("p", "li", "b")), key=lambda e: e.score)
     around = [e for e in best.above() if e.content]
     whole = next((e for e in reversed(around) if e.tag in ("article", "main")), around[-1] if around else None)
-    kept = {id(best)}
-    if not whole:
-        kept |= {id(e) for e in elements.values() if e.parent and e.parent is best.parent and e.score >= SIBLING_SHARE * best.score}
-
-    def belongs(node: Element, links: bool) -> bool:
-        above = list(node.above())
-        if any(id(e) in kept for e in above):
-            return True
-        if links:
-            return False
-        return whole in above if whole else any(e.tag in _PLAIN and e.parent is best.parent for e in above)
-
-    return " ".join(text for node, text, links in found if belongs(node, links))
+    kept, inside = {id(best)}, {id(whole or best)}  # kept with all links, and without lists or groups of them
+    for e in elements[1:]:
+        beside = not whole and e.parent is best.parent
+        if id(e.parent) in kept or beside and e.score >= SIBLING_SHARE * best.score:
+            kept.add(id(e))
+        if id(e.parent) in inside or beside:
+            inside.add(id(e))
+    return " ".join(
+        text for node, text, links in found if id(node) in kept or id(node) in inside and (not links or node.tag in _PLAIN)
+    )
 
 
 def extract(html: str | Column) -> Column:
