@@ -7,7 +7,7 @@ line length, give a document's share of bad text, and a logistic curve turns tha
 the score.
 
 Null, empty and blank texts have no lines and get the score of a document without bad
-text. Texts are read whole, whatever their length.
+text. Texts are read whole, whatever their length. Equal texts get equal scores.
 """
 
 from __future__ import annotations
@@ -17,7 +17,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from estatelens.llm.codepoints import LETTER, NUMBER, OTHER, WHITE, capitals, classes, in_portions, joined, words
@@ -27,6 +27,8 @@ FEATURES = ["capitals", "symbols", "symbols_per_word", "digits", "repeats", "wor
 PUNCTUATION = ".,;:?'\"()-"
 #: Documents that one padded array holds, as lines times documents.
 _PADDED = 1 << 20
+#: Lines of a long text that are fitted as one chain.
+STRETCH = 64
 
 
 class LineField(NamedTuple):
@@ -136,30 +138,37 @@ def fit_lines(texts: list[str], good: np.ndarray, *, rounds: int = 3, steps: int
     """Fit to texts marked good (1) or not (0).
 
     Lines start with their text's mark. A bad text also has good lines, so after each round the
-    lines of bad texts that look good are marked good.
+    lines of bad texts that look good are marked good. Long texts are fitted in stretches of lines.
     """
-    features, size, text = line_features(texts)
+    portions = in_portions(texts)
+    parts = [line_features(texts[a:b]) for a, b in portions]
+    features = np.concatenate([part[0] for part in parts])
+    text = np.concatenate([part[2] + a for part, (a, _) in zip(parts, portions)])
+    new = np.concatenate([[True], text[1:] != text[:-1]])[: len(text)]
+    place = np.arange(len(text)) - np.maximum.accumulate(np.where(new, np.arange(len(text)), 0))
+    chain = np.cumsum(new | (place % STRETCH == 0))
     of_bad = good[text] == 0
     marks = of_bad.astype(float)
-    joins = np.flatnonzero(text[1:] == text[:-1])
+    joins = np.flatnonzero(chain[1:] == chain[:-1])
     weights, transitions = np.zeros(features.shape[1]), np.zeros((2, 2))
     for turn in range(rounds):
         here = marks.astype(int)
         seen = np.bincount(2 * here[joins] + here[joins + 1], minlength=4).reshape(2, 2)
         squares, pair_squares = np.full(len(weights), 1e-8), np.full((2, 2), 1e-8)
         for _ in range(steps):  # gradient: marked less expected counts, each coordinate scaled by its past gradients
-            bad, pairs = marginals(features @ weights, transitions, text)
+            bad, pairs = marginals(features @ weights, transitions, chain)
             slope = features.T @ (marks - bad) / max(len(marks), 1) - 1e-4 * weights
             pair_slope = (seen - pairs) / max(len(marks), 1) - 1e-3 * transitions
             squares, pair_squares = squares + slope**2, pair_squares + pair_slope**2
             weights, transitions = weights + slope / np.sqrt(squares), transitions + 0.3 * pair_slope / np.sqrt(pair_squares)
         if turn + 1 < rounds:
-            bad, _ = marginals(features @ weights, transitions, text)
+            bad, _ = marginals(features @ weights, transitions, chain)
             worst = np.zeros(len(texts))
             np.maximum.at(worst, text, bad)
             marks = np.where(of_bad & (bad < 0.5) & (bad < worst[text]), 0.0, of_bad)
     draft = LineField(weights, transitions, 1.0, 0.0)
-    return draft._replace(**dict(zip(("slope", "offset"), logistic(bad_shares(draft, texts), good))))
+    shares = np.concatenate([bad_shares(draft, texts[a:b]) for a, b in portions])
+    return draft._replace(**dict(zip(("slope", "offset"), logistic(shares, good))))
 
 
 def logistic(x: np.ndarray, y: np.ndarray, steps: int = 50) -> tuple[float, float]:
@@ -173,13 +182,15 @@ def logistic(x: np.ndarray, y: np.ndarray, steps: int = 50) -> tuple[float, floa
     return float(found[0]), float(found[1])
 
 
-def fit(sample: DataFrame, *, most_chars: int = 5000) -> LineField:
-    """Fit on a bounded sample of text and label (1: good), leaving out texts of more than `most_chars`.
+def fit(sample: DataFrame, *, most_chars: int = 20_000_000) -> LineField:
+    """Fit on a bounded sample of text and label (1: good): whole texts, by hash, until they have `most_chars` together.
 
     Rows with a null label are not used. Without both labels the score is the same for all texts.
     """
     texts = sample.filter("label is not null").select(F.coalesce("text", F.lit("")).alias("text"), "label")
-    rows = texts.filter(F.length("text") <= most_chars).orderBy(F.xxhash64("text")).toPandas()
+    so_far = Window.orderBy(F.xxhash64("text"), "label").rowsBetween(Window.unboundedPreceding, -1)
+    before = F.coalesce(F.sum(F.length("text")).over(so_far), F.lit(0))
+    rows = texts.withColumn("before", before).filter(F.col("before") < most_chars).toPandas()
     if not len(rows):
         return LineField(np.zeros(3 * len(FEATURES) + 1), np.zeros((2, 2)), 0.0, 0.0)
     return fit_lines(rows["text"].tolist(), rows["label"].to_numpy(float))

@@ -1,5 +1,6 @@
 """Search, duplicate and scoring operators against brute force and held-out texts."""
 
+import itertools
 import random
 import re
 
@@ -208,6 +209,70 @@ def test_quality_on_held_out_texts(spark):
     assert scores[0] == scores[1] == scores[2] >= 0.5 and all(0 <= s <= 1 for s in scores)
     empty = quality.fit(spark.createDataFrame([], "text string, label int"))
     assert odd.select(quality.score("text", empty).alias("s")).first().s == 0.5
+    assert odd.limit(0).select(quality.score("text", model)).count() == 0
+
+
+def test_quality_of_long_texts(spark):
+    rng = random.Random(18)
+    rows = []
+    for n in range(160):
+        lines = [" ".join(made_up_words(rng, 12)).capitalize() + "." for _ in range(140)]
+        for at in rng.sample(range(140), 60 if n % 2 else 0):
+            lines[at] = "BUY NOW!! " * 9
+        rows.append(("\n".join(lines), int(n % 2 == 0)))
+    assert min(len(text) for text, _ in rows) > 5000
+    model = quality.fit(spark.createDataFrame(rows[:100], "text string, label int"))
+    tested = spark.createDataFrame(rows[100:], "text string, label int").select("label", quality.score("text", model).alias("s")).collect()
+    assert np.mean([(r.s >= 0.5) == r.label for r in tested]) > 0.95
+    few = quality.fit(spark.createDataFrame(rows[:100], "text string, label int"), most_chars=1)  # still one whole text
+    assert len(few.weights) == len(model.weights)
+
+
+def test_marginals_equal_the_sum_over_all_labellings():
+    rng = np.random.default_rng(3)
+    sizes = [1, 2, 5, 7, 1]
+    text = np.repeat(np.arange(len(sizes)), sizes)
+    potentials, transitions = rng.normal(size=len(text)), rng.normal(size=(2, 2))
+    bad, pairs = quality.marginals(potentials, transitions, text)
+    expected, expected_pairs = np.zeros(len(text)), np.zeros((2, 2))
+    for n in range(len(sizes)):
+        at = np.flatnonzero(text == n)
+        total, lines, seen = 0.0, np.zeros(len(at)), np.zeros((2, 2))
+        for labels in itertools.product([0, 1], repeat=len(at)):
+            steps = np.zeros((2, 2))
+            np.add.at(steps, (labels[:-1], labels[1:]), 1)
+            weight = np.exp(potentials[at] @ np.array(labels) + (steps * transitions).sum())
+            total, lines, seen = total + weight, lines + weight * np.array(labels), seen + weight * steps
+        expected[at] = lines / total
+        expected_pairs += seen / total
+    assert np.allclose(bad, expected) and np.allclose(pairs, expected_pairs)
+
+
+def edits(one, other):
+    """Letters to insert, delete or replace."""
+    row = list(range(len(other) + 1))
+    for i, a in enumerate(one, 1):
+        last, row[0] = row[0], i
+        for j, b in enumerate(other, 1):
+            last, row[j] = row[j], min(row[j] + 1, row[j - 1] + 1, last + (a != b))
+    return row[-1]
+
+
+def test_matches_equal_plain_edit_distances():
+    rng = random.Random(4)
+
+    def word():
+        return "".join(rng.choices("abc", k=rng.randint(1, 7)))
+
+    words, stems = {word() for _ in range(12)}, {"abca", "ccba"}
+    misspelt = {w for w in words if len(w) >= 5}
+    matcher = toxicity.Matcher(toxicity.Lexicon(tuple(words), tuple(stems), tuple(misspelt), 1.0, 0.0))
+    for tried in {word() for _ in range(4000)}:
+        if tried in words or any(tried.startswith(s) for s in stems):
+            expected = toxicity.EXACT
+        else:
+            expected = toxicity.MISSPELT if any(edits(tried, w) == 1 for w in misspelt) else 0.0
+        assert matcher(tried) == expected, tried
 
 
 def test_toxicity_on_held_out_misspelt_and_quoted_texts(spark):
