@@ -7,7 +7,7 @@ text first leads there. Terms found are weighed by their context window: inside
 quotation marks they count little, next to further terms they count more. A logistic
 curve turns the sum into the score.
 
-Null and empty texts hold no terms and get the lowest score. Texts are read whole.
+Null and empty texts hold no terms and get the lowest score. Texts are read whole. Equal texts get equal scores.
 """
 
 from __future__ import annotations
@@ -138,8 +138,8 @@ def text_weight(matcher: Matcher, text: str) -> float:
     return total
 
 
-def learn_terms(labelled: DataFrame, share: float, *, evidence: float = 12.0, most_terms: int = 2000) -> tuple[list[str], list[str]]:
-    """Words and stems whose contexts are toxic far more often than the `share` of toxic text.
+def learn_terms(labelled: DataFrame, share: float, *, evidence: float = 12.0) -> tuple[list[str], list[str]]:
+    """All words and stems of a bounded sample whose contexts are toxic far more often than the `share` of toxic text.
 
     A term's toxic contexts are the different words before it, counted in 64 bits, so copies of
     one text count once. `evidence` is the least log likelihood ratio.
@@ -159,8 +159,8 @@ def learn_terms(labelled: DataFrame, share: float, *, evidence: float = 12.0, mo
     counted = terms.groupBy("term").agg(toxic.alias("toxic"), clean.alias("clean"))
     part = F.col("toxic") / (F.col("toxic") + F.col("clean"))
     ratio = F.col("toxic") * F.log(part / share) + F.when(F.col("clean") > 0, F.col("clean") * F.log((1 - part) / (1 - share))).otherwise(0)
-    best = counted.filter((F.col("toxic") > 0) & (part > max(0.9, share)) & (ratio >= evidence)).orderBy(ratio.desc(), "term")
-    found = [r["term"] for r in best.select("term", ratio.alias("ratio")).limit(most_terms).collect()]
+    best = counted.filter((F.col("toxic") > 0) & (part > max(0.9, share)) & (ratio >= evidence))
+    found = [r["term"] for r in best.select("term").collect()]
     return sorted(t[:-1] for t in found if t[-1] == "$"), sorted(t for t in found if t[-1] != "$")
 
 
