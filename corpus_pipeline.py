@@ -32,9 +32,15 @@ def drop_poor(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """One document of each near-duplicate group; documents without an id stay. Of rows that share an id, one stays."""
+    """One document of each near-duplicate group; documents without an id stay, and equal rows become one.
+
+    Different texts that share an id cannot be told apart in the groups, so all of them stay.
+    """
+    text = F.xxhash64("text")
+    shared = docs.groupBy("doc_id").agg(F.min(text).alias("least"), F.max(text).alias("most")).filter("least != most")
     groups = near_duplicates.group_documents(docs, queries.LEAST_SIMILARITY)
-    kept = docs.join(groups.filter("kept").select("doc_id"), "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    ids = groups.filter("kept").select("doc_id").union(shared.select("doc_id"))
+    kept = docs.join(ids, "doc_id", "left_semi").dropDuplicates(["doc_id", "text"])
     return kept.select(*docs.columns).union(docs.filter("doc_id is null"))
 
 
