@@ -7,12 +7,14 @@ with a complete alternative are searched for the rule. A rule without mandatory
 trigrams is searched in all texts. Everything runs as Spark SQL expressions.
 
 Null texts are read as empty; they and texts without secrets have no spans. Repeated rows
-give a row each, null ids are kept, and other columns of the input are not read.
+give a row each, null ids are kept, and other columns of the input are not read. Time grows with a
+text's length and hardly more than in proportion to its secrets.
 """
 
 from __future__ import annotations
 
 import re
+from collections.abc import Callable
 from re import _constants as op
 from re import _parser as regex
 from typing import NamedTuple
@@ -22,6 +24,8 @@ from pyspark.sql import functions as F
 
 #: Sets of characters up to this size are spelt out when trigrams are derived.
 SPELT_OUT = 8
+#: Elements of an array that are folded at a time.
+CHUNK = 128
 
 
 class Rule(NamedTuple):
@@ -120,6 +124,31 @@ def candidates(docs: DataFrame, rules: tuple[Rule, ...], key: str, text: str) ->
     )
 
 
+def _chunks(values: Column, of: Callable[[Column], Column]) -> Column:
+    """`of` applied to every CHUNK elements of an array."""
+    starts = F.filter(F.sequence(F.lit(0), F.size(values), F.lit(CHUNK)), lambda at: at < F.size(values))
+    return F.transform(starts, lambda at: of(F.slice(values, at + 1, CHUNK)))
+
+
+def running(values: Column, merge: Callable[[Column, Column], Column]) -> Column:
+    """For each whole number of an array, `merge` of all before it, from 0.
+
+    An array that grows in a fold is copied at every step, so short chunks are folded first and then joined.
+    """
+    none = F.array().cast("array<int>")
+
+    def add(seen: Column, x: Column) -> Column:
+        return F.struct(merge(seen["total"], x).alias("total"), F.concat(seen["before"], F.array(seen["total"])).alias("before"))
+
+    def join(seen: Column, chunk: Column) -> Column:
+        moved = F.transform(chunk["before"], lambda x: merge(seen["total"], x))
+        return F.struct(merge(seen["total"], chunk["total"]).alias("total"), F.concat(seen["parts"], F.array(moved)).alias("parts"))
+
+    folded = _chunks(values, lambda some: F.aggregate(some, F.struct(F.lit(0).alias("total"), none.alias("before")), add))
+    start = F.struct(F.lit(0).alias("total"), F.array().cast("array<array<int>>").alias("parts"))
+    return F.aggregate(folded, start, join, lambda seen: F.flatten(seen["parts"]))
+
+
 def rule_spans(text: str, rule: Rule, order: int) -> Column:
     """Leftmost matches that do not overlap: array<struct<start, rank, stop, kind>>, by code points.
 
@@ -133,18 +162,22 @@ def rule_spans(text: str, rule: Rule, order: int) -> Column:
         ),
         lambda gap, match: F.struct(F.length(gap).alias("gap"), match["size"].alias("size"), match["own"].alias("own")),
     )
-    none = F.array().cast("array<struct<start:int,rank:int,stop:int,kind:string>>")
-    start = F.struct(F.lit(0).alias("at"), none.alias("found"))
 
-    def add(seen: Column, x: Column) -> Column:
-        begin = seen["at"] + x["gap"]
-        span = F.struct(
-            begin.alias("start"), F.lit(order).alias("rank"), (begin + x["size"]).alias("stop"), F.lit(rule.kind).alias("kind")
+    def spans(all_sizes: Column) -> Column:
+        before = running(F.transform(all_sizes, lambda x: x["gap"] + F.coalesce(x["size"], F.lit(0))), lambda a, b: a + b)
+        placed = F.zip_with(
+            all_sizes, before,
+            lambda x, at: F.struct(
+                (at + x["gap"]).alias("start"), F.lit(order).alias("rank"), (at + x["gap"] + x["size"]).alias("stop"),
+                F.lit(rule.kind).alias("kind"), x["own"].alias("own"),
+            ),
+        )
+        return F.transform(
+            F.filter(placed, lambda s: s["own"] >= rule.at_least),
+            lambda s: F.struct(*(s[field].alias(field) for field in ("start", "rank", "stop", "kind"))),
         )
-        found = F.when(x["own"] >= rule.at_least, F.concat(seen["found"], F.array(span))).otherwise(seen["found"])
-        return F.struct((begin + F.coalesce(x["size"], F.lit(0))).alias("at"), found.alias("found"))
 
-    return F.aggregate(sizes, start, add, lambda seen: seen["found"])
+    return F.transform(F.array(sizes), spans)[0]  # the sizes are needed twice but found once
 
 
 def _searched(docs: DataFrame, others: list[str], rules: tuple[Rule, ...]) -> DataFrame:
@@ -179,14 +212,29 @@ def digest(spans: Column) -> Column:
 def mask(docs: DataFrame, rules: tuple[Rule, ...] = BASE_RULES + FURTHER_RULES) -> DataFrame:
     """The documents with every secret in `text` replaced by its kind in brackets; overlapping ones become one."""
     others = [c for c in docs.columns if c != "text"]
-    none = F.struct(F.lit(0).alias("at"), F.lit("").alias("text"))
+    text = F.col("text")
 
-    def add(seen: Column, s: Column) -> Column:
-        gap = F.substring("text", seen["at"] + 1, F.greatest(s["start"] - seen["at"], F.lit(0)))
-        sign = F.when(s["start"] >= seen["at"], F.concat(F.lit("["), s["kind"], F.lit("]"))).otherwise("")
-        return F.struct(F.greatest(seen["at"], s["stop"]).alias("at"), F.concat(seen["text"], gap, sign).alias("text"))
+    def pieces(some: Column) -> Column:
+        """The text from the end of the secrets before some of them to the end of these, masked."""
+        begin, end = some[0]["before"], F.array_max(F.transform(some, lambda s: F.greatest(s["before"], s["stop"])))
 
-    masked = F.aggregate("secrets", none, add, lambda s: F.concat(s["text"], F.substring("text", s["at"] + 1, F.length("text"))))
-    text = F.when(F.size("secrets") > 0, masked).otherwise(F.col("text")).alias("text")
+        def masked(part: Column) -> Column:
+            def piece(s: Column) -> Column:
+                gap = F.substring(part, s["before"] - begin + 1, F.greatest(s["start"] - s["before"], F.lit(0)))
+                sign = F.when(s["start"] >= s["before"], F.concat(F.lit("["), s["kind"], F.lit("]"))).otherwise("")
+                return F.concat(gap, sign)
+
+            return F.array_join(F.transform(some, piece), "")
+
+        return F.transform(F.array(F.substring(text, begin + 1, end - begin)), masked)[0]
+
+    stops = F.transform("secrets", lambda s: s["stop"])
+    placed = F.zip_with(
+        "secrets", running(stops, F.greatest),
+        lambda s, before: F.struct(s["start"].alias("start"), s["stop"].alias("stop"), s["kind"].alias("kind"), before.alias("before")),
+    )
+    rest = F.substring(text, F.array_max(stops) + 1, F.length(text))
+    masked = F.transform(F.array(placed), lambda all_placed: F.array_join(_chunks(all_placed, pieces), ""))[0]
+    text = F.when(F.size("secrets") > 0, F.concat(masked, rest)).otherwise(text).alias("text")
     place = {c: F.col(f"c{n}").alias(c) for n, c in enumerate(others)} | {"text": text}
     return _searched(docs, others, rules).select(*(place[c] for c in docs.columns))
