@@ -7,13 +7,17 @@ returns the job's result as a DataFrame. Nothing is collected to the driver.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from functools import reduce
 
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from estatelens.config import DEFAULT_PROFILE, SiteProfile
 from estatelens.functions.prices import price_from_text
-from estatelens.operators import comparisons, crawl, details, market, portal, records, synthetic, valuation
+from estatelens.operators import (
+    comparisons, crawl, crawl_activity, details, feeds, market, place_names, portal, price_models, records, search_digest, synthetic,
+    valuation,
+)
 from estatelens.plans import exports
 from estatelens.session import materialize, new_output_dir
 from estatelens.sources.tables import read_table
@@ -480,3 +484,81 @@ def amenity_premiums(spark: SparkSession, folder: str) -> DataFrame:
 def match_across_sites(spark: SparkSession, folder: str) -> DataFrame:
     """The first site's listing that most likely shows the same home as each of the second site's ads."""
     return comparisons.match_across_sites(current_listings(spark, folder), merge_sources(spark, folder))
+
+
+def build_home_register(spark: SparkSession, folder: str) -> DataFrame:
+    """One register of the homes on both sites with all their offers; writes the register."""
+    return materialize(comparisons.home_register(current_listings(spark, folder), merge_sources(spark, folder)), "home_register")
+
+
+def merge_mapped_feeds(spark: SparkSession, folder: str) -> DataFrame:
+    """The archive, the second site's feed and the replayed crawl in one schema, by stored field mappings; writes both tables."""
+    sources = {
+        "archive": _clean(spark, folder),
+        "portal": read_table(spark, folder, "portal_listings"),
+        "crawl": records.clean_records(_replay(spark, folder).listings()),
+    }
+    mappings = materialize(feeds.known_mappings(spark), "field_mappings")
+    return materialize(feeds.merge_feeds(sources, mappings), "merged_feeds")
+
+
+def maintain_price_summaries(spark: SparkSession, folder: str) -> DataFrame:
+    """Load unit prices in three arrival-ordered parts into monthly summaries; returns yearly quartiles per city and month."""
+    from estatelens.plans import price_summaries, property_store
+
+    store = new_output_dir(spark, "price_summaries")
+    for seq, part in enumerate(property_store.in_arrival_order(_records(spark, folder), 3), 1):
+        price_summaries.load_prices(spark, store, part, seq)
+    return price_summaries.yearly_quartiles(spark, store)
+
+
+def crawl_stalls(spark: SparkSession, folder: str) -> DataFrame:
+    """When each crawl run was active, and how long it had stalled before."""
+    return crawl_activity.crawl_stalls(read_table(spark, folder, "page_captures"))
+
+
+def check_crawl_health(spark: SparkSession, folder: str) -> DataFrame:
+    """Per crawl run and field, the share of listings with a value, with an alarm when it collapses; writes the table."""
+    r = _replay(spark, folder)
+    return materialize(crawl_activity.crawl_health(r.listings(), r.captures.drop("html")), "crawl_health")
+
+
+def plan_next_crawl(spark: SparkSession, folder: str) -> DataFrame:
+    """Detail pages that are new, always failed, or changed price since they were fetched; writes the fetch list."""
+    from estatelens.plans.crawl_replay import CORRECTED_PROFILE
+
+    r = _replay(spark, folder, CORRECTED_PROFILE)
+    pages = r.selected.select(*crawl.PAGE_KEY, "capture_id", F.col("fetched_at").alias("seen_at"))
+    cards = r.valid.join(pages, crawl.PAGE_KEY).select(
+        crawl.listing_identity(F.col("href"), CORRECTED_PROFILE)[1].alias("url"), price_from_text(F.col("price_text")).alias("price"),
+        "seen_at", "capture_id", "card_pos",
+    )
+    return materialize(crawl_activity.plan_next_crawl(cards, r.captures.where("kind = 'detail'").drop("html")), "fetch_list")
+
+
+def suggest_place_names(spark: SparkSession, folder: str) -> DataFrame:
+    """Misspelt cities and districts in all tables, with the known name that each most likely means."""
+    columns = {"listing_records": "city", "crawl_requests": "city", "saved_searches": "city", "portal_listings": "town"}
+    named = [read_table(spark, folder, table).select(F.col(column).alias("name")) for table, column in columns.items()]
+    districts = _clean(spark, folder).select("city", F.col("district").alias("name"))
+    return place_names.suggest_place_names(reduce(DataFrame.unionByName, named), districts)
+
+
+def tune_price_model(spark: SparkSession, folder: str) -> DataFrame:
+    """Cross-validated error of settings of the more accurate kind of model; fits the best one on all rows and saves it."""
+    rows = materialize(_sized_model_rows(spark, folder), "model_rows")
+    kinds = (valuation.RANDOM_FOREST, valuation.GRADIENT_BOOSTING)
+    kind = valuation.choose_estimator(valuation.fold_metrics(valuation.out_of_fold_predictions(rows, estimators=kinds)))
+    metrics, model = price_models.tune(rows, kind)
+    valuation.save_fair_value(spark, model)
+    return metrics
+
+
+def estimate_price_ranges(spark: SparkSession, folder: str) -> DataFrame:
+    """The range in which four of five homes like each listing are priced; writes the table."""
+    return materialize(price_models.price_ranges(_sized_model_rows(spark, folder)), "price_ranges")
+
+
+def saved_search_digest(spark: SparkSession, folder: str) -> DataFrame:
+    """Fitting listings of each saved search that are new or cheaper than a week ago; writes the digest."""
+    return materialize(search_digest.saved_search_digest(_clean(spark, folder), read_table(spark, folder, "saved_searches")), "digest")

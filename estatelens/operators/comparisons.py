@@ -113,6 +113,49 @@ def amenity_premiums(state: DataFrame) -> DataFrame:
 BAND_RATIO = 1.25
 
 
+def latest_ads(merged: DataFrame, portal: str = "portal") -> DataFrame:
+    """The latest capture of each of the second site's ads, and when it was first and last seen."""
+    latest = F.max_by(
+        F.struct("city", "bedrooms", "price", "property_area_sqm"),
+        F.struct("scraped_date", "price", "property_area_sqm", "bedrooms", "city"),  # nulls are least
+    )
+    return merged.where(F.col("source") == portal).groupBy(F.col("external_id").alias("ad_code")).agg(
+        latest.alias("_ad"), F.min("scraped_date").alias("first_seen"), F.max("scraped_date").alias("last_seen")
+    ).select("ad_code", "_ad.*", "first_seen", "last_seen")
+
+
+def home_register(current: DataFrame, merged: DataFrame, site: str = "adboard", portal: str = "portal") -> DataFrame:
+    """One row per home on either site, with all its offers.
+
+    An ad that matches a listing is an offer of that listing's home; any other ad is a home of its own. The
+    home's features are its listing's. The cheapest offer is the listing at equal prices, then the first ad by code.
+    """
+    matched = match_across_sites(current, merged, site, portal).select("ad_code", F.col("external_id").alias("listing"))
+    features = ["city", "bedrooms", F.col("property_area_sqm").cast("double").alias("property_area_sqm")]
+    seen = ["price", "first_seen", "last_seen"]
+    listings = current.where(F.col("source") == site).select(
+        *LISTING_KEY, F.lit(0).alias("rank"), F.lit(site).alias("offer_source"), F.col("external_id").alias("offer_id"), *features, *seen
+    )
+    ads = latest_ads(merged, portal).join(matched, "ad_code", "left").select(
+        F.when(F.col("listing").isNull(), portal).otherwise(site).alias("source"),
+        F.coalesce("listing", "ad_code").alias("external_id"),
+        F.lit(1).alias("rank"), F.lit(portal).alias("offer_source"), F.col("ad_code").alias("offer_id"), *features, *seen,
+    )
+    priced = F.col("price") > 0
+    offer = F.struct(F.col("offer_source").alias("source"), F.col("offer_id").alias("id"))
+    homes = listings.unionByName(ads).groupBy(*LISTING_KEY).agg(
+        F.min_by(F.struct("city", "bedrooms", "property_area_sqm"), F.struct("rank", "offer_id")).alias("_home"),
+        F.count(F.lit(1)).alias("n_offers"),
+        F.min(F.when(priced, F.col("price"))).alias("lowest_price"), F.max(F.when(priced, F.col("price"))).alias("highest_price"),
+        F.min_by(F.when(priced, offer), F.when(priced, F.struct("price", "rank", "offer_id"))).alias("_cheapest"),
+        F.min("first_seen").alias("first_seen"), F.max("last_seen").alias("last_seen"),
+    )
+    return homes.select(
+        *LISTING_KEY, "_home.*", "n_offers", "lowest_price", "highest_price", F.col("_cheapest.source").alias("cheapest_source"),
+        F.col("_cheapest.id").alias("cheapest_id"), "first_seen", "last_seen",
+    )
+
+
 def match_across_sites(current: DataFrame, merged: DataFrame, site: str = "adboard", portal: str = "portal") -> DataFrame:
     """For each ad of the second site, the first site's listing that most likely shows the same home.
 
@@ -123,12 +166,7 @@ def match_across_sites(current: DataFrame, merged: DataFrame, site: str = "adboa
     band), where the best listing is the ad's neighbour above or below, so they
     are never paired up.
     """
-    latest = F.max_by(
-        F.struct("city", "bedrooms", "price", "property_area_sqm"),
-        F.struct("scraped_date", "price", "property_area_sqm", "bedrooms", "city"),  # nulls are least
-    )
-    ads = merged.where(F.col("source") == portal).groupBy(F.col("external_id").alias("ad_code")).agg(
-        latest.alias("_ad")).select("ad_code", "_ad.*").where(F.col("price") > 0)
+    ads = latest_ads(merged, portal).where(F.col("price") > 0)
 
     def band(price):
         return F.floor(F.log(price) / F.log(F.lit(BAND_RATIO)))

@@ -560,7 +560,58 @@ QUALIFY row_number() OVER (PARTITION BY a.external_id ORDER BY abs(a.price - c.p
                            abs(a.property_area_sqm - c.property_area_sqm), c.external_id) = 1
 """
 
+CRAWL_STALLS = """
+WITH c AS (SELECT *, fetched_at - lag(fetched_at) OVER (PARTITION BY run_id ORDER BY fetched_at, capture_id) AS pause FROM page_captures),
+p AS (SELECT *, count(*) FILTER (pause > INTERVAL 30 SECOND)
+                OVER (PARTITION BY run_id ORDER BY fetched_at, capture_id ROWS UNBOUNDED PRECEDING) AS part FROM c),
+a AS (SELECT run_id, min(fetched_at) AS started_at, max(fetched_at) AS ended_at, count(*) AS n_captures,
+             count(*) FILTER (NOT ok) AS n_failed FROM p GROUP BY run_id, part)
+SELECT *, (epoch_us(started_at) - epoch_us(lag(ended_at) OVER (PARTITION BY run_id ORDER BY started_at))) / 1000000 AS stalled_seconds
+FROM a
+"""
+
+SAVED_SEARCH_DIGEST = f"""
+WITH {_CURRENT_CTE},
+t AS (SELECT max(scraped_date) - INTERVAL 7 DAY AS since FROM listing_records),
+o AS (SELECT source, external_id, price AS old_price FROM clean, t WHERE price IS NOT NULL AND scraped_date <= since
+      QUALIFY row_number() OVER (PARTITION BY source, external_id ORDER BY scraped_date DESC, record_id DESC) = 1),
+n AS (SELECT c.*, old_price, CASE WHEN first_seen > since THEN 'new' WHEN price < old_price THEN 'price_drop' END AS news
+      FROM cur c LEFT JOIN o USING (source, external_id), t WHERE price IS NOT NULL),
+s AS (SELECT search_id, {_city('city', SITE_CITIES)} AS scity, max_price, min_bedrooms,
+             lower({_trim('property_type')}) AS stype FROM saved_searches)
+SELECT search_id, source, external_id, news, price, old_price, coalesce(old_price > max_price, false) AS now_affordable
+FROM s JOIN n ON (scity IS NULL OR scity = city) AND (max_price IS NULL OR price <= max_price)
+  AND (min_bedrooms IS NULL OR bedrooms >= min_bedrooms) AND (stype IS NULL OR lower({_trim('property_type')}) = stype)
+WHERE news IS NOT NULL
+"""
+
+BUILD_HOME_REGISTER = f"""
+WITH {_CURRENT_CTE},
+m AS ({MERGE_SOURCES}),
+ads AS (SELECT * FROM m WHERE source = 'portal' QUALIFY row_number() OVER (PARTITION BY external_id ORDER BY scraped_date DESC,
+        price DESC NULLS LAST, property_area_sqm DESC NULLS LAST, bedrooms DESC NULLS LAST, city DESC NULLS LAST) = 1),
+times AS (SELECT external_id, min(scraped_date) AS first_seen, max(scraped_date) AS last_seen FROM m WHERE source = 'portal' GROUP BY ALL),
+pairs AS ({MATCH_ACROSS_SITES}),
+offers AS (
+  SELECT source AS home_source, external_id AS home_id, 0 AS rank, source AS o_source, external_id AS o_id,
+         city, bedrooms, CAST(property_area_sqm AS DOUBLE) AS size, price, first_seen, last_seen FROM cur WHERE source = 'adboard'
+  UNION ALL
+  SELECT CASE WHEN p.external_id IS NULL THEN 'portal' ELSE 'adboard' END, coalesce(p.external_id, a.external_id), 1, 'portal',
+         a.external_id, a.city, a.bedrooms, a.property_area_sqm, a.price, t.first_seen, t.last_seen
+  FROM ads a JOIN times t USING (external_id) LEFT JOIN pairs p ON p.ad_code = a.external_id)
+SELECT home_source AS source, home_id AS external_id, (array_agg(city ORDER BY rank))[1] AS city,
+       (array_agg(bedrooms ORDER BY rank))[1] AS bedrooms, (array_agg(size ORDER BY rank))[1] AS property_area_sqm,
+       count(*) AS n_offers, min(price) FILTER (price > 0) AS lowest_price, max(price) FILTER (price > 0) AS highest_price,
+       (array_agg(o_source ORDER BY price, rank, o_id) FILTER (price > 0))[1] AS cheapest_source,
+       (array_agg(o_id ORDER BY price, rank, o_id) FILTER (price > 0))[1] AS cheapest_id,
+       min(first_seen) AS first_seen, max(last_seen) AS last_seen
+FROM offers GROUP BY ALL
+"""
+
 ALL = {
+    "crawl_stalls": CRAWL_STALLS,
+    "saved_search_digest": SAVED_SEARCH_DIGEST,
+    "build_home_register": BUILD_HOME_REGISTER,
     "comparable_listings": COMPARABLE_LISTINGS,
     "monthly_inventory": MONTHLY_INVENTORY,
     "amenity_premiums": AMENITY_PREMIUMS,

@@ -160,15 +160,17 @@ def arrival_cuts(records: DataFrame, n_loads: int) -> list:
     return list(records.select(F.percentile_approx(us, qs, 10000).alias("q")).first()["q"]) if qs else []
 
 
+def in_arrival_order(records: DataFrame, n_loads: int) -> list[DataFrame]:
+    """``records`` in ``n_loads`` successive slices by arrival time."""
+    us = F.unix_micros(F.col("ingested_at").cast("timestamp"))
+    edges = [None, *arrival_cuts(records, n_loads), None]
+    return [
+        records.where((F.lit(a is None) | (us > F.lit(a))) & (F.lit(b is None) | (us <= F.lit(b)))) for a, b in zip(edges, edges[1:])
+    ]
+
+
 def refresh_in_loads(spark: SparkSession, store: str, records: DataFrame, n_loads: int = 3) -> DataFrame:
     """Load ``records`` in ``n_loads`` successive slices by arrival time; returns final properties."""
-    us = F.unix_micros(F.col("ingested_at").cast("timestamp"))
-    cuts = arrival_cuts(records, n_loads)
-    for i in range(n_loads):
-        cond = F.lit(True)
-        if i > 0:
-            cond = cond & (us > F.lit(cuts[i - 1]))
-        if i < n_loads - 1:
-            cond = cond & (us <= F.lit(cuts[i]))
-        load_records(spark, store, records.where(cond), i + 1)
+    for seq, part in enumerate(in_arrival_order(records, n_loads), 1):
+        load_records(spark, store, part, seq)
     return properties(spark, store, n_loads)
