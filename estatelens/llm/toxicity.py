@@ -33,7 +33,7 @@ WINDOW = 8
 EXACT, MISSPELT, QUOTED, NEAR_OTHERS = 1.0, 0.5, 0.25, 1.5
 _WORD = re.compile(r"[^\W\d_]+")
 _QUOTES = re.compile(r"[\"“”„«»]")
-_CACHED_WORDS = 600_000
+_CACHED_WORDS = 200_000
 
 
 class Lexicon(NamedTuple):
