@@ -173,7 +173,8 @@ def ordinary_neighbours(labelled: DataFrame, lexicon: Lexicon) -> set[str]:
         for texts in batches:
             yield texts.map(lambda t: sorted(set().union(*map(matcher.one_edit_away, set(_WORD.findall(t.lower()))))))
 
-    clean = labelled.filter("label = 0").select(near("text").alias("terms"))
+    # exploding adds a filter on the terms; marked so, they are not computed a second time for it in further Python workers
+    clean = labelled.filter("label = 0").select(near.asNondeterministic()("text").alias("terms"))
     return {r["term"] for r in clean.select(F.explode("terms").alias("term")).distinct().collect()}
 
 
