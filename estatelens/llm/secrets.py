@@ -113,7 +113,8 @@ def candidates(docs: DataFrame, rules: tuple[Rule, ...], key: str, text: str) ->
     trigrams = F.array(*(F.lit(t) for t in sorted({q[2] for q in queries})))
     held = F.transform(F.array(F.lower(text)), lambda low: F.filter(trigrams, lambda t: F.contains(low, t)))[0]
     postings = docs.select(key, F.explode(held).alias("trigram"))
-    query = docs.sparkSession.createDataFrame(queries, "kind string, alternative int, trigram string, needed int")
+    rows = F.array(*(F.struct(*map(F.lit, q)) for q in queries)).cast("array<struct<kind:string,alternative:int,trigram:string,needed:int>>")
+    query = docs.sparkSession.range(1).select(F.inline(rows))
     return (
         postings.join(F.broadcast(query), "trigram")  # as many rows as the rules have trigrams
         .groupBy(key, "kind", "alternative", "needed")
