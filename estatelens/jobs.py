@@ -562,3 +562,13 @@ def estimate_price_ranges(spark: SparkSession, folder: str) -> DataFrame:
 def saved_search_digest(spark: SparkSession, folder: str) -> DataFrame:
     """Fitting listings of each saved search that are new or cheaper than a week ago; writes the digest."""
     return materialize(search_digest.saved_search_digest(_clean(spark, folder), read_table(spark, folder, "saved_searches")), "digest")
+
+
+def build_listing_versions(spark: SparkSession, folder: str) -> DataFrame:
+    """Every listing's dated versions, from a stored table that three arrival-ordered loads are merged into."""
+    from estatelens.plans import property_store, version_store
+
+    store = new_output_dir(spark, "listing_versions")
+    for seq, part in enumerate(property_store.in_arrival_order(_records(spark, folder), 3), 1):
+        version_store.load_versions(spark, store, part, seq)
+    return version_store.versions(spark, store)

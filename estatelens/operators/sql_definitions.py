@@ -608,6 +608,40 @@ SELECT home_source AS source, home_id AS external_id, (array_agg(city ORDER BY r
 FROM offers GROUP BY ALL
 """
 
+BUILD_LISTING_VERSIONS = f"""
+WITH clean AS ({_CLEAN_SELECT}),
+seen AS (SELECT * FROM clean
+         QUALIFY row_number() OVER (PARTITION BY source, external_id, scraped_date ORDER BY record_id DESC) = 1),
+filled AS (
+    SELECT source, external_id, scraped_date,
+           last_value(price IGNORE NULLS) OVER so_far AS price,
+           last_value(property_type IGNORE NULLS) OVER so_far AS property_type,
+           last_value(bedrooms IGNORE NULLS) OVER so_far AS bedrooms,
+           last_value(bathrooms IGNORE NULLS) OVER so_far AS bathrooms,
+           last_value(property_area_sqm IGNORE NULLS) OVER so_far AS property_area_sqm,
+           last_value(condition IGNORE NULLS) OVER so_far AS condition,
+           last_value(furnishing IGNORE NULLS) OVER so_far AS furnishing
+    FROM seen
+    WINDOW so_far AS (PARTITION BY source, external_id ORDER BY scraped_date ROWS UNBOUNDED PRECEDING)),
+states AS (SELECT *, concat_ws('|', coalesce(CAST(price AS VARCHAR), '(none)'),
+                           coalesce(CAST(property_type AS VARCHAR), '(none)'),
+                           coalesce(CAST(bedrooms AS VARCHAR), '(none)'),
+                           coalesce(CAST(bathrooms AS VARCHAR), '(none)'),
+                           coalesce(CAST(property_area_sqm AS VARCHAR), '(none)'),
+                           coalesce(CAST(condition AS VARCHAR), '(none)'),
+                           coalesce(CAST(furnishing AS VARCHAR), '(none)')) AS state
+           FROM filled),
+changes AS (SELECT *, CAST(state IS DISTINCT FROM lag(state) OVER (PARTITION BY source, external_id ORDER BY scraped_date) AS INTEGER) AS changed
+            FROM states),
+numbered AS (SELECT *, sum(changed) OVER (PARTITION BY source, external_id ORDER BY scraped_date) AS version FROM changes),
+runs AS (SELECT source, external_id, min(scraped_date) AS valid_from, price, property_type, bedrooms, bathrooms, property_area_sqm, condition, furnishing,
+                count(*) AS n_records
+         FROM numbered GROUP BY source, external_id, version, price, property_type, bedrooms, bathrooms, property_area_sqm, condition, furnishing)
+SELECT source, external_id, valid_from, lead(valid_from) OVER (PARTITION BY source, external_id ORDER BY valid_from) AS valid_to,
+       price, property_type, bedrooms, bathrooms, property_area_sqm, condition, furnishing, n_records
+FROM runs
+"""
+
 ALL = {
     "crawl_stalls": CRAWL_STALLS,
     "saved_search_digest": SAVED_SEARCH_DIGEST,
@@ -627,6 +661,7 @@ ALL = {
     "text_attributes": TEXT_ATTRIBUTES,
     "late_arrivals": LATE_ARRIVALS,
     "price_history": PRICE_HISTORY,
+    "build_listing_versions": BUILD_LISTING_VERSIONS,
     "days_on_market": DAYS_ON_MARKET,
     "stale_listings": STALE_LISTINGS,
     "new_listings_per_month": NEW_LISTINGS_PER_MONTH,
