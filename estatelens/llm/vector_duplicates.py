@@ -3,8 +3,8 @@
 Spherical k-means divides the sphere into cells. A vector belongs to the cell of its nearest
 centre and also visits every cell that a linked vector could belong to: the distance to
 the plane between two centres bounds the distance to anything beyond it. So each vector
-meets all its links in its own cell, and the result is that of comparing everything. Large
-cells are compared in blocks by matrix products.
+meets all its links in its own cell, and the result is that of comparing everything. Tasks
+compare large blocks of vectors, cell by cell, by matrix products.
 
 Only vectors with the same label and size are compared. Vectors that are null, empty or zero,
 hold null or non-finite components, or have no label link with nothing. Rows without an id are
@@ -22,7 +22,12 @@ from estatelens.llm.components import connected
 from estatelens.llm.vector_search import usable
 from estatelens.session import stored
 
-BLOCK_ROWS = 2048
+#: Numbers in a block of vectors, at most: 32 MB in double precision.
+BLOCK_VALUES = 1 << 22
+#: Rows and columns of one matrix of cosines.
+TILE_ROWS = 2048
+#: Only vectors that are equal in these columns are compared.
+ALIKE = ["label", "dims"]
 
 
 def unit(vectors: pd.Series) -> np.ndarray:
@@ -71,49 +76,80 @@ def local_groups(linked: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return rows, columns
 
 
+def compare_blocks(
+    ids: np.ndarray, points: np.ndarray, left: np.ndarray, right: np.ndarray, centres: np.ndarray, least_cosine: float
+) -> tuple[np.ndarray, np.ndarray]:
+    """Links between the rows `left` and `right` of `points`: how many each row has, and the first row it is connected to.
+
+    `left` and `right` are the same rows or have none in common. Each cell's rows of `left` are multiplied with the rows
+    of `right` that visit the cell, some thousand at a time.
+    """
+    n_links, first = np.zeros(len(ids), np.int64), np.arange(len(ids))
+    reach, same = float(np.sqrt(2 - 2 * least_cosine)), left is right
+    own = visited(points[left], centres, reach)[0]
+    visits = visited(points[right], centres, reach)[1]
+    for cell in np.unique(own):
+        held, visitors = left[own == cell], right[visits[:, cell]]
+        for i in range(0, len(held), TILE_ROWS):
+            some = held[i : i + TILE_ROWS]
+            for j in range(0, len(visitors), TILE_ROWS):
+                others = visitors[j : j + TILE_ROWS]
+                linked = points[some] @ points[others].T >= least_cosine
+                if same:
+                    linked &= ids[some][:, None] != ids[others]
+                if not linked.any():
+                    continue
+                n_links[some] += linked.sum(1)
+                if not same:
+                    n_links[others] += linked.sum(0)
+                rows, columns = local_groups(linked)
+                ends = np.concatenate([some[rows >= 0], others[columns >= 0]])
+                first = joined(first, ends, some[np.concatenate([rows[rows >= 0], columns[columns >= 0]])])
+    return n_links, first
+
+
+def joined(first: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """`first`, the first row of each row's group, after the groups of the rows `a` and `b` are joined pair by pair."""
+    first = first.copy()
+    while (first[a] != first[b]).any():
+        np.minimum.at(first, np.maximum(first[a], first[b]), np.minimum(first[a], first[b]))
+        while (first != first[first]).any():
+            first = first[first]
+    return first
+
+
+def block_pairs(vectors: DataFrame) -> DataFrame:
+    """Every vector once for each pair of blocks (`a`, `b`) that its own `block` is part of.
+
+    Vectors of one label and size are dealt into blocks of up to about BLOCK_VALUES numbers.
+    """
+    blocks = F.ceil(F.count("*") * F.col("dims") / F.lit(BLOCK_VALUES)).cast("int").alias("blocks")
+    held = vectors.join(vectors.groupBy(*ALIKE).agg(blocks), ALIKE).withColumn("block", F.pmod(F.xxhash64("vec_id"), "blocks").cast("int"))
+    return held.withColumn("other", F.explode(F.expr("sequence(0, blocks - 1)"))).select(
+        *ALIKE, F.least("block", "other").alias("a"), F.greatest("block", "other").alias("b"), "block", "vec_id", "embedding"
+    )
+
+
 def find_links(vectors: DataFrame, least_cosine: float) -> DataFrame:
-    """vec_id, n_links and root: partial link counts, and links that connect the same vectors as all links do."""
+    """vec_id, n_links and root: partial link counts, and links that connect the same vectors as all links do.
+
+    A task compares two blocks, so a vector is sent once for each block and not for each cell that it visits.
+    """
+    vectors = stored(vectors)
     cells = max(1, round(vectors.count() ** 0.5 / 32))
-    centres, reach = fit_centres(vectors, cells), float(np.sqrt(2 - 2 * least_cosine))
-
-    @F.pandas_udf("own int, visited array<int>")
-    def place(embedding: pd.Series, dims: pd.Series) -> pd.DataFrame:
-        out = pd.DataFrame({"own": 0, "visited": [[0]] * len(dims)}, index=dims.index)
-        for size, some in dims.groupby(dims):
-            if size in centres:  # a size that the sample missed has a single cell
-                own, cells = visited(unit(embedding[some.index]), centres[size], reach)
-                out.loc[some.index, "own"] = own
-                out.loc[some.index, "visited"] = pd.Series([np.flatnonzero(c) for c in cells], index=some.index)
-        return out
-
-    placed = stored(vectors.withColumn("cells", place("embedding", "dims")).select("*", "cells.own", F.explode("cells.visited").alias("cell")))
-    cell = ["label", "dims", "cell"]
-    sizes = placed.groupBy(*cell).agg((F.count("*") / BLOCK_ROWS).cast("int").alias("last_block"))
-    held = placed.join(sizes, cell).withColumn("block", F.pmod(F.xxhash64("vec_id"), F.col("last_block") + 1).cast("int"))
-    every = F.explode(F.expr("sequence(0, last_block)"))
-    columns = [*cell, "vec_id", "embedding"]
-    left = held.filter("own = cell").select(*columns, F.col("block").alias("a"), every.alias("b"))
-    right = held.select(*columns, F.col("block").alias("b"), every.alias("a")).toDF(*columns, "b", "a")
-    keys = [*cell, "a", "b"]
-
-    def compare(own: pd.DataFrame, others: pd.DataFrame) -> pd.DataFrame:
-        if not len(own) or not len(others):
-            return pd.DataFrame({"vec_id": [], "n_links": [], "root": []}, dtype="int64")
-        ids, other_ids = own["vec_id"].to_numpy(), others["vec_id"].to_numpy()
-        linked = unit(own["embedding"]) @ unit(others["embedding"]).T >= least_cosine
-        linked &= ids[:, None] != other_ids
-        rows, columns = local_groups(linked)
-        out = pd.concat(
-            [
-                pd.DataFrame({"vec_id": ids, "n_links": linked.sum(1), "group": rows}),
-                pd.DataFrame({"vec_id": other_ids, "n_links": 0, "group": columns}),
-            ]
-        )
-        out = out[out["group"] >= 0]
-        out["root"] = out.groupby("group")["vec_id"].transform("min")
-        return out[(out["n_links"] > 0) | (out["vec_id"] != out["root"])][["vec_id", "n_links", "root"]].astype("int64")
-
-    return left.groupBy(*keys).cogroup(right.groupBy(*keys)).applyInPandas(compare, "vec_id long, n_links long, root long")
+    centres = fit_centres(vectors, cells)
+
+    def compare(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
+        _, dims, a, b = key
+        rows = rows.sort_values("vec_id")  # so that the first row of a group has its smallest id
+        ids, block, points = rows["vec_id"].to_numpy(), rows["block"].to_numpy(), unit(rows["embedding"])
+        left = np.flatnonzero(block == a)
+        right = left if a == b else np.flatnonzero(block == b)
+        # a size that the sample missed has a single cell
+        n_links, first = compare_blocks(ids, points, left, right, centres.get(dims, points[:1]), least_cosine)
+        return pd.DataFrame({"vec_id": ids, "n_links": n_links, "root": ids[first]})[n_links > 0]
+
+    return block_pairs(vectors).groupBy(*ALIKE, "a", "b").applyInPandas(compare, "vec_id long, n_links long, root long")
 
 
 def group_vectors(vectors: DataFrame, least_cosine: float = 0.93) -> DataFrame:

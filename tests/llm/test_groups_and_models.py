@@ -44,7 +44,9 @@ def vector_rows():
     return rows, [(1000 + i, v, 1, 0) for i, v in enumerate(odd)] + [(2000, [1.0] * 8, None, 0), (2001, [1.0] * 8, None, 0), (None, [1.0] * 8, 1, 0)]
 
 
-def test_vector_groups_equal_brute_force(spark):
+@pytest.mark.parametrize("block_values", [vector_duplicates.BLOCK_VALUES, 200])
+def test_vector_groups_equal_brute_force(spark, monkeypatch, block_values):
+    monkeypatch.setattr(vector_duplicates, "BLOCK_VALUES", block_values)
     rows, odd = vector_rows()
     found = vector_duplicates.group_vectors(spark.createDataFrame([*rows, *rows[:5], *odd], VECTORS)).collect()
     unit = np.array([r[1] for r in rows])
@@ -57,6 +59,29 @@ def test_vector_groups_equal_brute_force(spark):
         assert (r.n_links, r.component_id) == (count, top.get(r.vec_id, r.vec_id)) and r.kept == (r.component_id == r.vec_id)
 
 
+def test_vectors_are_sent_once_for_each_block_and_not_for_each_cell(spark, monkeypatch):
+    vectors = spark.range(1000).selectExpr("id AS vec_id", "array(1D, id) AS embedding", "int(id % 2) AS label", "2 AS dims")
+    assert vector_duplicates.block_pairs(vectors).count() == 1000
+    monkeypatch.setattr(vector_duplicates, "BLOCK_VALUES", 250)
+    pairs = vector_duplicates.block_pairs(vectors)
+    assert pairs.count() == 4000 and pairs.select("label", "a", "b").distinct().count() == 2 * 10
+
+
+def test_links_across_matrices_join_groups():
+    rng = np.random.default_rng(5)
+    points = rng.normal(size=(5000, 2))
+    points = points[np.abs(np.arctan2(points[:, 1], points[:, 0])) > 0.5]  # one wide gap
+    points /= np.linalg.norm(points, axis=1, keepdims=True)
+    ids, rows = np.arange(len(points)) * 3, np.arange(len(points))
+    count, first = vector_duplicates.compare_blocks(ids, points, rows, rows, points[:5], 0.99)
+    linked = points @ points.T >= 0.99
+    assert count.tolist() == (linked.sum(1) - 1).tolist() and not first.any()
+    left, right = rows[::2], rows[1::2]
+    count, first = vector_duplicates.compare_blocks(ids, points, left, right, points[:5], 0.99)
+    assert count[left].tolist() == linked[::2, 1::2].sum(1).tolist() and count[right].tolist() == linked[1::2, ::2].sum(1).tolist()
+    assert not first.any()
+
+
 @pytest.mark.parametrize("components_of_one", [False, True])
 def test_cells_reach_every_link(components_of_one):
     rng = np.random.default_rng(1)
