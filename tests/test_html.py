@@ -1,6 +1,10 @@
 """The HTML walker on hand-written markup, including broken markup."""
 
-from estatelens.functions.html_parse import detail_parts, index_cards
+import gc
+
+import pyarrow as pa
+
+from estatelens.functions.html_parse import detail_parts, index_cards, parse_detail_batches
 
 CLASSES = ("CardGrid_container", "Features_item", "advert-grid__item")
 
@@ -44,3 +48,20 @@ def test_detail_parts():
     assert parts["blocks"] == ["Location:Paphos — Universal"]
     assert parts["items"] == ["TypeVilla", "More"]
     assert parts["page_text"].startswith("€2.250/m²Location: Paphos — Universal")
+
+
+def test_parsed_pages_leave_a_worker_some_at_a_time():
+    pages = pa.RecordBatch.from_pydict({"capture_id": list(range(200)), "html": [f"<p class='Block'>{i}</p>" for i in range(200)]})
+    parsed = list(parse_detail_batches([pages], "Block", "Item", "Group"))
+    assert len(parsed) > 1 and max(b.num_rows for b in parsed) <= 64
+    assert [r for b in parsed for r in b["page_text"].to_pylist()] == [str(i) for i in range(200)]
+
+
+def test_a_parsed_page_is_freed_without_the_garbage_collector():
+    gc.collect()
+    gc.disable()
+    try:
+        index_cards(CARD, CLASSES, "CardGrid_title", "CardGrid_price")
+        assert not gc.collect()
+    finally:
+        gc.enable()
