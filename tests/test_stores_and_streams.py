@@ -69,6 +69,14 @@ def test_price_drops_do_not_depend_on_batches(spark, scratch):
     assert _sorted(a) == _sorted(b)
 
 
+def test_files_in_no_order_of_arrival_make_one_batch(spark, scratch):
+    recs = _records(spark, seed=5)
+    want = streams.run_price_drop_alerts(spark, _src(recs, f"{scratch}/a", 1), f"{scratch}/oa")
+    recs.repartition(6, "record_id").write.parquet(f"{scratch}/b")
+    got = streams.run_price_drop_alerts(spark, f"{scratch}/b", f"{scratch}/ob", files_per_batch=None)
+    assert got.count() and _sorted(got) == _sorted(want)
+
+
 def _src(recs, folder, parts):
     _stage(recs, folder, parts)
     return folder
