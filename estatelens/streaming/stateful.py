@@ -72,23 +72,3 @@ class OneAlertADay(StatefulProcessor):
 
     def close(self) -> None:
         pass
-
-
-class FirstMatches(StatefulProcessor):
-    """Passes on a listing's first fitting record for each search. State: the searches that have had one."""
-
-    def __init__(self, columns: list[str]) -> None:
-        self.columns = columns
-
-    def init(self, handle: StatefulProcessorHandle) -> None:
-        self.told = handle.getMapState("searches", "search_id bigint", "record_id bigint")
-
-    def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
-        first = in_arrival_order(rows, ["ingested_at", "record_id"]).drop_duplicates("search_id")
-        first = first[[not self.told.containsKey((search,)) for search in first["search_id"].tolist()]]
-        for search, record in zip(first["search_id"].tolist(), first["record_id"].tolist()):
-            self.told.updateValue((search,), (record,))
-        yield first[self.columns]
-
-    def close(self) -> None:
-        pass
