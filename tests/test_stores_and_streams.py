@@ -3,6 +3,7 @@
 import datetime as dt
 import random
 
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -10,6 +11,7 @@ from estatelens.operators.records import clean_listings, current_listings, price
 from estatelens.plans import exports, property_store
 from estatelens.sources.tables import SCHEMAS
 from estatelens.streaming import jobs as streams
+from estatelens.streaming.stateful import DAY_MICROS, OneAlertADay
 
 COLS = [c.split(" ")[0] for c in SCHEMAS["listing_records"].split(", ")]
 
@@ -190,3 +192,41 @@ def test_search_alerts_resume_and_take_records_without_a_city(spark, scratch):
         if r.city == " limassol " and r.bedrooms == 2:
             first.setdefault((2, r.external_id), r.record_id)
     assert sorted((r.search_id, r.external_id, r.record_id) for r in got) == sorted((*k, v) for k, v in first.items())
+
+
+class _Group:
+    """The state and the watermark of one group of listings."""
+
+    def __init__(self):
+        self.rows, self.watermark = [], 0
+
+    def getListState(self, name, schema):
+        return self
+
+    def get(self):
+        return iter(self.rows)
+
+    def put(self, rows):
+        self.rows = rows
+
+    def clear(self):
+        self.rows = []
+
+    def getCurrentWatermarkInMs(self):
+        return self.watermark
+
+
+def test_listings_of_a_group_have_alerts_of_their_own():
+    group, processor = _Group(), OneAlertADay(["external_id", "micros"])
+    processor.init(group)
+
+    def passed(batch, *candidates):
+        rows = [("adboard", key, int(day * DAY_MICROS), batch, i, i) for i, (key, day) in enumerate(candidates)]
+        frame = pd.DataFrame(rows, columns=["source", "external_id", "micros", "batch_id", "ingested_at", "record_id"])
+        out = pd.concat(processor.handleInputRows((7,), iter([frame[::-1]]), group))
+        return [(key, micros / DAY_MICROS) for key, micros in out.itertuples(index=False)]
+
+    assert passed(0, ("a", 5), ("b", 5.5), ("a", 6), ("a", 6.5), ("b", 4.25)) == [("a", 5), ("b", 5.5), ("a", 6.5), ("b", 4.25)]
+    group.watermark = 6 * DAY_MICROS // 1000
+    assert passed(1, ("a", 7), ("b", 7)) == [("b", 7)]
+    assert sorted(group.rows) == [("adboard", "a", 6.5 * DAY_MICROS), ("adboard", "b", 7 * DAY_MICROS)]
