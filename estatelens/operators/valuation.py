@@ -20,7 +20,7 @@ from estatelens.functions.stats import exact_quantiles
 from estatelens.functions.text import canonical_city, strip_ws
 from estatelens.functions.timeutil import month_start
 from estatelens.operators.records import LISTING_KEY, listing_state
-from estatelens.session import materialize, new_output_dir, shared_dir
+from estatelens.session import checked_broadcast, materialize, new_output_dir, shared_dir
 
 UNDERVALUED_ABOVE = 1.1
 OVERVALUED_BELOW = 0.9
@@ -81,12 +81,11 @@ def best_value(scored: DataFrame, current: DataFrame, searches: DataFrame, k: in
     Fit: same city (a search without city takes any), price within budget,
     at least the minimum bedrooms, same property type ignoring case and
     padding. Listings are first pruned to the few per (city, type, bedrooms)
-    that can be in any search's top ``k`` (see :func:`best_value_candidates`),
-    so each search meets a small candidate set instead of every listing of its
-    city. Searches without a city are paired with the cities that have
-    listings (a short list computed as a scalar), so every join is an
-    equi-join on city. The top ``k`` per search is a window limited by a
-    literal bound.
+    that can be in any search's top ``k`` (see :func:`best_value_candidates`).
+    A city's candidates become one list, best first, from which each search
+    takes the first ``k`` that fit; pairs of searches and candidates are never
+    rows, so none are sorted. Searches without a city are paired with every
+    city that has candidates, and the best ``k`` of all cities are kept.
     """
     listings = scored.where(F.col("value_score").isNotNull()).join(
         current.select(*LISTING_KEY, "city", "bedrooms", F.lower(strip_ws(F.col("property_type"))).alias("_type")),
@@ -98,19 +97,25 @@ def best_value(scored: DataFrame, current: DataFrame, searches: DataFrame, k: in
         "search_id", canonical_city(F.col("city")).alias("_scity"), "max_price", "min_bedrooms",
         F.lower(strip_ws(F.col("property_type"))).alias("_stype"),
     )
-    all_cities = listings.select(F.array_sort(F.collect_set("city"))).scalar()
-    any_city = s.where(F.col("_scity").isNull()).drop("_scity").select("*", F.explode(all_cities).alias("_scity"))
+    best_first = (F.col("value_score").desc(), F.col("price").asc(), F.col("source").asc(), F.col("external_id").asc())
+    place = F.row_number().over(Window.partitionBy("city").orderBy(*best_first)).alias("place")
+    candidate = F.struct("place", *LISTING_KEY, "price", "value_score", "bedrooms", "_type")
+    by_city = candidates.select("*", place).groupBy("city").agg(F.array_sort(F.collect_list(candidate)).alias("candidates"))
+    by_city = materialize(by_city, "best_by_city")
+    any_city = s.where(F.col("_scity").isNull()).drop("_scity").crossJoin(by_city.select(F.col("city").alias("_scity")))
     expanded = s.where(F.col("_scity").isNotNull()).unionByName(any_city)
-    pairs = expanded.join(candidates, expanded["_scity"] == candidates["city"])
-    fits = (
-        (F.col("max_price").isNull() | (F.col("price") <= F.col("max_price")))
-        & (F.col("min_bedrooms").isNull() | (F.col("bedrooms") >= F.col("min_bedrooms")))
-        & (F.col("_stype").isNull() | (F.col("_type") == F.col("_stype")))
-    )
-    w = Window.partitionBy("search_id").orderBy(
-        F.col("value_score").desc(), F.col("price").asc(), F.col("source").asc(), F.col("external_id").asc()
-    )
-    ranked = pairs.where(fits).withColumn("rank", F.row_number().over(w).cast("int")).where(F.col("rank") <= k)
+
+    def fits(c):
+        return (
+            (F.col("max_price").isNull() | (c["price"] <= F.col("max_price")))
+            & (F.col("min_bedrooms").isNull() | (c["bedrooms"] >= F.col("min_bedrooms")))
+            & (F.col("_stype").isNull() | (c["_type"] == F.col("_stype")))
+        )
+
+    found = expanded.join(checked_broadcast(by_city, 10_000), expanded["_scity"] == by_city["city"])
+    firsts = found.select("search_id", F.inline(F.slice(F.filter("candidates", fits), 1, k)))
+    w = Window.partitionBy("search_id").orderBy(*best_first)
+    ranked = firsts.withColumn("rank", F.row_number().over(w).cast("int")).where(F.col("rank") <= k)
     return ranked.select("search_id", "rank", *LISTING_KEY, "price", "value_score")
 
 

@@ -78,6 +78,21 @@ def test_best_value_keeps_each_budgets_best(spark):
         assert [r.external_id for r in sorted(found, key=lambda r: r["rank"]) if r.search_id == search] == [b[2] for b in best]
 
 
+def test_searches_meet_a_list_per_city_not_every_candidate(spark):
+    homes = [("s", str(i), city, i % 4, "Flat", float(i), float(i * 37 % 101)) for i in range(300) for city in (("Paphos", "Larnaca")[i % 2],)]
+    names = ["source", "external_id", "city", "bedrooms", "property_type", "price", "value_score"]
+    listings = spark.createDataFrame(homes, names)
+    searches = spark.createDataFrame(
+        [(1, None, 80.0, 2, None), (2, "Paphos", None, None, "flat"), (3, "Nicosia", None, None, None)],
+        "search_id long, city string, max_price double, min_bedrooms int, property_type string",
+    )
+    found = valuation.best_value(listings.select("source", "external_id", "price", "value_score"), listings.drop("price", "value_score"), searches, 4)
+    assert {file.split("/")[-2] for file in found.inputFiles()} == {"best_by_city"}
+    fitting = {1: [h for h in homes if h[5] <= 80 and h[3] >= 2], 2: [h for h in homes if h[2] == "Paphos"]}
+    best = [(k, n, h[1]) for k, of in fitting.items() for n, h in enumerate(sorted(of, key=lambda h: (-h[6], h[5]))[:4], 1)]
+    assert sorted((r.search_id, r["rank"], r.external_id) for r in found.collect()) == best
+
+
 def test_odd_markup_links_and_towns(spark):
     page = '<div class="card"><![foo[bar]]><a href="/adv/1_x/">x</a></div>'
     assert [c["hrefs"] for c in index_cards(page, ["card"], "t", "p")] == [["/adv/1_x/"]]
