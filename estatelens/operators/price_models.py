@@ -4,12 +4,12 @@ from __future__ import annotations
 
 from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
+from itertools import product
 
 from pyspark import inheritable_thread_target
-from pyspark.ml import PipelineModel
-from pyspark.ml.evaluation import Evaluator
-from pyspark.ml.tuning import CrossValidator, ParamGridBuilder
-from pyspark.sql import DataFrame
+from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml.regression import GBTRegressionModel
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from estatelens.operators.records import LISTING_KEY
@@ -23,43 +23,63 @@ FOLDS = 5
 SETTINGS = {RANDOM_FOREST: ("numTrees", [7, 10], [20, 40, 60]), GRADIENT_BOOSTING: ("maxIter", [3, 5], [15, 30, 45])}
 
 
-class PriceError(Evaluator):
-    """Mean absolute error in euros of a model of log prices."""
-
-    def _evaluate(self, dataset: DataFrame) -> float:
-        return dataset.agg(F.avg(F.abs(F.exp("_pred") - F.col("price")))).first()[0]
-
-    def isLargerBetter(self) -> bool:
-        return False
-
-
 def tune(rows: DataFrame, estimator: str) -> tuple[DataFrame, PipelineModel]:
     """Cross-validated n, mae and r2 of each setting, with the best one marked, and that one fitted on all rows.
 
     ``rows`` are priced model rows. All settings use the same folds; errors are taken over all out-of-fold predictions.
+    A fold's features are computed once for all settings. Boosting adds tree to tree, so its first trees are the model
+    that fewer trees give: one fit with the most trees serves all settings of a depth. All fits run side by side.
     """
     data = materialize(rows.withColumns({"_label": F.log("price"), "fold": fold_of(FOLDS)}), "tuning_rows")
     pipeline = fair_value_pipeline(estimator)
+    *encoders, learner = pipeline.getStages()
     trees, depths, counts = SETTINGS[estimator]
-    learner = pipeline.getStages()[-1]
-    grid = ParamGridBuilder().addGrid(learner.maxDepth, depths).addGrid(learner.getParam(trees), counts).build()
-    names = [f"depth={p[learner.maxDepth]}, trees={p[learner.getParam(trees)]}" for p in grid]
-    validated = CrossValidator(
-        estimator=pipeline, estimatorParamMaps=grid, evaluator=PriceError(), numFolds=FOLDS, foldCol="fold",
-        parallelism=len(grid), collectSubModels=True,
-    ).fit(data)
-    predicted = [
-        predict_fair_value(model, data.where(F.col("fold") == fold)).select(F.lit(name).alias("model"), "price", "predicted_price", "fold")
-        for fold, models in enumerate(validated.subModels) for name, model in zip(names, models)
-    ]
-    metrics = materialize(fold_metrics(reduce(DataFrame.unionByName, predicted)).where("fold is null"), "tuning")
+    settings = {
+        f"depth={depth}, trees={count}": {learner.maxDepth: depth, learner.getParam(trees): count}
+        for depth, count in product(depths, counts)
+    }
+    together = [counts] if estimator == GRADIENT_BOOSTING else [[count] for count in counts]
+
+    def coded(fold: int) -> tuple[DataFrame, DataFrame]:
+        train = data.where(F.col("fold") != fold)
+        encoder = Pipeline(stages=encoders).fit(train)
+        held_out = encoder.transform(data.where(F.col("fold") == fold)).select("price", "fold", "_features")
+        return encoder.transform(train).select("_features", "_label").persist(), held_out
+
+    def predicted(task: tuple[tuple[DataFrame, DataFrame], int, list[int]]) -> DataFrame:
+        (train, held_out), depth, sizes = task
+        model = learner.fit(train, {learner.maxDepth: depth, learner.getParam(trees): max(sizes)})
+        if estimator == GRADIENT_BOOSTING:
+            held_out, logs = boosted_predictions(model, held_out, sizes)
+        else:
+            held_out, logs = model.transform(held_out), [F.col("_pred")]
+        by_setting = [
+            F.struct(F.lit(f"depth={depth}, trees={size}").alias("model"), F.exp(log).alias("predicted_price"))
+            for size, log in zip(sizes, logs)
+        ]
+        return held_out.select("price", "fold", F.inline(F.array(*by_setting)))
+
+    in_session = inheritable_thread_target(rows.sparkSession)
+    with ThreadPoolExecutor(2 * FOLDS) as pool:
+        folds = list(pool.map(in_session(coded), range(FOLDS)))
+        parts = list(pool.map(in_session(predicted), product(folds, depths, together)))
+    metrics = materialize(fold_metrics(reduce(DataFrame.unionByName, parts)).where("fold is null"), "tuning")
+    for train, _ in folds:
+        train.unpersist()
     best = metrics.orderBy("mae", "model").first()["model"]
-    at = names.index(best)
-    errors = validated.avgMetrics
-    model = validated.bestModel if errors.index(min(errors)) == at else pipeline.fit(data, grid[at])
+    model = pipeline.fit(data, settings[best])
     return metrics.select(F.col("model").alias("setting"), "n", "mae", "r2", (F.col("model") == best).alias("chosen")), model
 
 
+def boosted_predictions(model: GBTRegressionModel, rows: DataFrame, counts: list[int]) -> tuple[DataFrame, list[Column]]:
+    """``rows`` with each tree's prediction, and for each of ``counts`` what the first so many trees predict together."""
+    terms = []
+    for i, (tree, weight) in enumerate(zip(model.trees, model.treeWeights)):
+        rows = tree.setFeaturesCol("_features").setPredictionCol(f"_tree_{i}").transform(rows)
+        terms.append(F.col(f"_tree_{i}") * weight)
+    return rows, [reduce(Column.__add__, terms[:count]) for count in counts]
+
+
 def price_ranges(rows: DataFrame, inside: float = 0.8, least_rows: int = 100) -> DataFrame:
     """A range around each listing's fair price that holds the share ``inside`` of asking prices.
 
