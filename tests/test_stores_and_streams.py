@@ -79,6 +79,39 @@ def test_files_in_no_order_of_arrival_make_one_batch(spark, scratch):
     assert got.count() and _sorted(got) == _sorted(want)
 
 
+def test_price_drops_of_odd_records_over_many_batches(spark, scratch, monkeypatch):
+    """Made-up records: missing listing keys, dates and prices, prices that are no number, copies, records scraped earlier."""
+    monkeypatch.setattr(streams, "ALL_LISTINGS_EVERY", 3)
+    rnd, t0 = random.Random(4), dt.datetime(2025, 3, 1)
+    rows = [
+        (i, t0 + dt.timedelta(minutes=i), rnd.choice(["adboard", None]), rnd.choice(["1", "2", None]),
+         rnd.choice([None, float("nan"), -5.0, 90.0, 95.0, 100.0]), t0 + dt.timedelta(hours=i // 3 + rnd.randint(-9, 9)) if rnd.random() < 0.8 else None)
+        for i in range(240)
+    ]
+    ddl = "record_id long, ingested_at timestamp_ntz, source string, external_id string, price double, scraped_date timestamp_ntz"
+    for i in range(0, 240, 30):  # later files bring copies of earlier records too
+        spark.createDataFrame(rows[i : i + 30] + rows[: i // 7], ddl).coalesce(1).write.mode("append").parquet(f"{scratch}/src")
+    states, want = {}, []
+    for _, _, source, key, price, date in rows:
+        if price is None or price != price:
+            continue
+        last_date, last_price = states.get((source, key), (None, None))
+        if last_price is None or (date or dt.datetime.min) > (last_date or dt.datetime.min):
+            if last_price is not None and price < last_price:
+                want.append((source, key, date, last_price, price, last_price - price))
+            states[source, key] = date, price
+    got = streams.run_price_drop_alerts(spark, f"{scratch}/src", f"{scratch}/out", files_per_batch=1)
+    assert want and sorted(map(repr, map(tuple, got.collect()))) == sorted(map(repr, want))
+    assert spark.read.parquet(f"{scratch}/out/last_prices").select("batch_id").distinct().count() == 8
+
+
+def test_price_drops_are_found_without_python_workers(spark):
+    prices = spark.createDataFrame([], "source string, external_id string, scraped_date timestamp_ntz, price double, "
+                                       "record_id long, ingested_at timestamp_ntz, batch_id long")
+    plan = streams._price_drops(prices)._jdf.queryExecution().toString()
+    assert "Window" in plan and "Python" not in plan and "Pandas" not in plan
+
+
 def _src(recs, folder, parts):
     _stage(recs, folder, parts)
     return folder
