@@ -38,7 +38,7 @@ def load_versions(spark: SparkSession, store: str, records: DataFrame, seq: int)
     listings = seen.where(F.col("batch_id") == seq).select(*LISTING_KEY, "bucket").distinct()
     touched = [r[0] for r in listings.select("bucket").distinct().collect()]  # at most N_BUCKETS numbers
     own = seen.where(F.col("bucket").isin(touched)).join(listings, LISTING_KEY, "left_semi")
-    _write(listing_versions(sightings(own)), f"{store}/versions/batch_id={seq}")
+    _write(listing_versions(own), f"{store}/versions/batch_id={seq}")
 
 
 def versions(spark: SparkSession, store: str) -> DataFrame:
