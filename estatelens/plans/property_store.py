@@ -84,7 +84,8 @@ def load_records(spark: SparkSession, store: str, records: DataFrame, seq: int,
     columns = [c.split(" ")[0] for c in RECORDS_DDL.split(", ")]
     arrived = records.select(*columns).dropDuplicates(["record_id"])
     bucket = F.pmod(F.xxhash64(*LISTING_KEY), F.lit(n_buckets)).cast("int")
-    touched = [r[0] for r in records.select(bucket).distinct().collect()]
+    arrivals = dict(records.groupBy(bucket).count().collect())  # at most n_buckets numbers
+    touched = list(arrivals)
     known = read_store(spark, store, "records", seq, touched).select("record_id")
     new = arrived.join(known, "record_id", "left_anti").withColumnRenamed("batch_id", "export_batch")
     missing = {f"n_without_{c}": F.count_if(F.col(c).isNull()) for c in ("price", "city")}
@@ -98,15 +99,15 @@ def load_records(spark: SparkSession, store: str, records: DataFrame, seq: int,
     starts = clean.where(F.col("price").isNotNull()).groupBy(*LISTING_KEY).agg(F.min(F.struct(*order)).alias("start"))
     _write(starts, f"{store}/starts/batch_id={seq}", n_buckets)
     priced = clean_records(read_store(spark, store, "records", seq + 1, touched)).where(F.col("price").isNotNull()).select(
-        *LISTING_KEY, *order, "price").join(loaded("starts"), LISTING_KEY)
+        *LISTING_KEY, *order, "price", "batch_id").join(loaded("starts"), LISTING_KEY)
     earlier = F.struct(*order) < F.col("start")
-    anchors = priced.where(earlier).groupBy(*LISTING_KEY).agg(
+    anchors = priced.where(earlier & (F.col("batch_id") < seq)).groupBy(*LISTING_KEY).agg(
         F.max_by(F.struct(*order, "price"), F.struct(*order)).alias("_a")
     ).select(*LISTING_KEY, "_a.*")
-    again = price_changes(priced.where(~earlier).drop("start").unionByName(anchors))
+    again = price_changes(priced.where(~earlier).drop("start", "batch_id").unionByName(anchors), dealt_once=True)
     changes = _write(again, f"{store}/changes/batch_id={seq}", n_buckets)
 
-    row = (records.count(), added["n"], listings["n"], changes["n"], added.get("max_ingested_at"),
+    row = (sum(arrivals.values()), added["n"], listings["n"], changes["n"], added.get("max_ingested_at"),
            added.get("n_without_price", 0), added.get("n_without_city", 0), n_buckets)
     write_batch(spark.createDataFrame([row], LOG_DDL), f"{store}/log", seq)
     return load_log(spark, store).where(F.col("batch_id") == seq).drop("batch_id")

@@ -149,6 +149,35 @@ def test_small_loads_read_only_their_buckets(spark, scratch):
     assert one.count() > 0 and "PartitionFilters" in scanned and "bucket" in scanned.split("PartitionFilters")[1].split("]")[0]
 
 
+def test_price_changes_compute_their_records_once(spark):
+    """Made-up sightings in two hours, of a listing with an id and of one without."""
+    times = [dt.datetime(2025, 3, 1, 8, 0), dt.datetime(2025, 3, 1, 8, 30), dt.datetime(2025, 3, 1, 11, 0)]
+    rows = [("s", key, i, time, price) for key in ("a", None) for i, (time, price) in enumerate(zip(times, [9.0, 8.0, 7.0]))]
+    rows += [("s", "a", 3, times[2], 7.0), ("s", "a", 4, times[2], None), ("s", "b", 5, None, 6.0), ("s", "b", 6, times[0], 5.0)]
+    seen = spark.createDataFrame(rows, "source string, external_id string, record_id long, scraped_date timestamp_ntz, price double")
+    for dealt_once in (False, True):
+        found = price_changes(seen, dealt_once=dealt_once).collect()
+        got = sorted(((r.external_id, r.record_id, r.old_price, r.new_price) for r in found), key=repr)
+        assert got == [("a", 1, 9.0, 8.0), ("a", 2, 8.0, 7.0), ("b", 6, 6.0, 5.0), (None, 1, 9.0, 8.0)]
+    found = price_changes(seen.where("source is not null and external_id is not null"), dealt_once=True)
+    assert len(found.collect()) == 3
+    assert "ReusedExchange" in found._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[0]
+
+
+def test_a_load_scans_its_records_twice(spark, scratch):
+    """Once to count them per bucket and once to store them."""
+    scans = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            scans.add(batch.num_rows)
+            yield batch
+
+    recs = _records(spark, n=40)
+    log = property_store.load_records(spark, f"{scratch}/store", recs.mapInArrow(counted, recs.schema), 1).first()
+    assert (log.n_input, log.n_new, scans.value) == (60, 40, 120)
+
+
 def test_compaction_changes_no_result(spark, scratch):
     recs, store = _records(spark, seed=12), f"{scratch}/store"
     parts = [recs.where(F.col("record_id") % 4 == i) for i in (2, 0, 3, 1)]
